@@ -248,3 +248,10 @@ SELECT model_category, count(*) AS rows, count(RevPerUnit) AS priced_rows,
        min(RevPerUnit) AS min_rpu, avg(RevPerUnit) AS avg_rpu, max(RevPerUnit) AS max_rpu
 FROM s GROUP BY model_category
 """
+
+
+HOURLY_INGEST_VOLUME_SQL = """
+SELECT date_trunc('hour', ingested_at) AS window_start, count(*) AS sales_rows,
+       CAST(sum(Revenue) AS BIGINT) AS revenue
+FROM bronze_car_sales GROUP BY 1
+"""

@@ -9,6 +9,7 @@ table's maximum; a flag only chooses between rebuilding and upserting.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,16 +84,23 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
     dims: dict[str, DataFrame] = {}
     sizes: dict[str, int] = {}
     results: dict[str, MergeResult] = {}
+
+    def compute(spec: DimensionSpec) -> MergeResult:
+        if incremental:
+            target = _read_version(wh, versions.get(spec.table), spec.schema)
+            return upsert_dimension(target, silver, spec, max_broadcast_rows)
+        table = build_dimension(silver, spec)
+        return MergeResult(table, 0, 0, table.count())
+
+    # The four dimensions are independent: their jobs run concurrently.
+    pending = [spec for spec in DIMENSIONS if spec.table not in done]
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        computed = dict(zip([s.table for s in pending], pool.map(compute, pending)))
     for spec in DIMENSIONS:
         if spec.table in done:
             dims[spec.name] = _read_version(wh, done[spec.table], spec.schema)
             continue
-        if incremental:
-            target = _read_version(wh, versions.get(spec.table), spec.schema)
-            result = upsert_dimension(target, silver, spec, max_broadcast_rows)
-        else:
-            table = build_dimension(silver, spec)
-            result = MergeResult(table, 0, 0, table.count())
+        result = computed[spec.table]
         results[spec.table] = result
         dims[spec.name] = result.table
         sizes[spec.name] = result.kept + result.updated + result.inserted
@@ -107,17 +115,19 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
             results[FACT_TABLE] = MergeResult(fact_source, 0, 0, silver.count())
 
     step = StepResult(paths=dict(done))
-    for spec in DIMENSIONS:
-        if spec.table in results:
-            _publish(wh, spec.table, results[spec.table], step, on_commit)
+    dim_tables = [spec.table for spec in DIMENSIONS if spec.table in results]
+    with ThreadPoolExecutor(max_workers=max(1, len(dim_tables))) as pool:
+        staged = dict(zip(dim_tables, pool.map(lambda t: wh.stage(results[t].table, t), dim_tables)))
+    for table in dim_tables:
+        _publish(wh, table, staged[table], results[table], step, on_commit)
     if FACT_TABLE in results:
-        _publish(wh, FACT_TABLE, results[FACT_TABLE], step, on_commit)
+        path = wh.stage(results[FACT_TABLE].table, FACT_TABLE)
+        _publish(wh, FACT_TABLE, path, results[FACT_TABLE], step, on_commit)
     return step
 
 
-def _publish(wh: Warehouse, table: str, result: MergeResult, step: StepResult,
+def _publish(wh: Warehouse, table: str, path: str, result: MergeResult, step: StepResult,
              on_commit: CommitHook | None) -> None:
-    path = wh.stage(result.table, table)
     wh.publish({table: path})
     step.paths[table] = path
     step.changes[table] = (result.kept, result.updated, result.inserted)
