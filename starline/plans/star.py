@@ -33,8 +33,9 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("inserted", T.LongType()),
 ])
 
-# Called after each table is published: (table name, version path).
-CommitHook = Callable[[str, str], None]
+# Called once the four dimensions, and again once the fact, are published:
+# {table name: version path}.
+CommitHook = Callable[[Mapping[str, str]], None]
 
 
 @dataclass
@@ -119,20 +120,22 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
     with ThreadPoolExecutor(max_workers=max(1, len(dim_tables))) as pool:
         staged = dict(zip(dim_tables, pool.map(lambda t: wh.stage(results[t].table, t), dim_tables)))
     for table in dim_tables:
-        _publish(wh, table, staged[table], results[table], step, on_commit)
+        _publish(wh, table, staged[table], results[table], step)
+    if on_commit is not None and dim_tables:
+        on_commit({t: step.paths[t] for t in dim_tables})
     if FACT_TABLE in results:
         path = wh.stage(results[FACT_TABLE].table, FACT_TABLE)
-        _publish(wh, FACT_TABLE, path, results[FACT_TABLE], step, on_commit)
+        _publish(wh, FACT_TABLE, path, results[FACT_TABLE], step)
+        if on_commit is not None:
+            on_commit({FACT_TABLE: path})
     return step
 
 
-def _publish(wh: Warehouse, table: str, path: str, result: MergeResult, step: StepResult,
-             on_commit: CommitHook | None) -> None:
+def _publish(wh: Warehouse, table: str, path: str, result: MergeResult,
+             step: StepResult) -> None:
     wh.publish({table: path})
     step.paths[table] = path
     step.changes[table] = (result.kept, result.updated, result.inserted)
-    if on_commit is not None:
-        on_commit(table, path)
 
 
 def load_star_initial(wh: Warehouse, bronze: DataFrame,
@@ -147,11 +150,12 @@ def load_star_initial(wh: Warehouse, bronze: DataFrame,
     silver_path = wh.stage(build_silver(bronze), SILVER_TABLE, layer="silver")
     wh.publish({SILVER_TABLE: silver_path}, layer="silver")
     silver = wh.spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
-    paths: dict[str, str] = {}
-    dims: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
-        paths[spec.table] = wh.stage(build_dimension(silver, spec), spec.table)
-        dims[spec.name] = wh.spark.read.parquet(paths[spec.table])
+    # The four dimensions are independent: they are built and written as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        staged = list(pool.map(lambda spec: wh.stage(build_dimension(silver, spec), spec.table),
+                               DIMENSIONS))
+    paths: dict[str, str] = {spec.table: path for spec, path in zip(DIMENSIONS, staged)}
+    dims = {spec.name: wh.spark.read.parquet(paths[spec.table]) for spec in DIMENSIONS}
     paths[FACT_TABLE] = wh.stage(fact_rows(silver, dims, max_broadcast_rows), FACT_TABLE)
     wh.publish(paths)
     return paths
