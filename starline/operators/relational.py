@@ -1,0 +1,34 @@
+"""Small relational steps the loads are composed of, named for what they do."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def project_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Select columns under new names (output name -> input column)."""
+    return df.select(*[F.col(src).alias(out) for out, src in columns.items()])
+
+
+def distinct_members(df: DataFrame, business_key: str, attributes: Sequence[str]) -> DataFrame:
+    """Distinct (business key, attributes) rows; a key with two names gives two rows."""
+    return df.select(business_key, *attributes).distinct()
+
+
+def grouped_sum(df: DataFrame, by: Sequence[str], measure: str, alias: str) -> DataFrame:
+    """Sum of ``measure`` per group; NULL measures are skipped, NULL keys form groups."""
+    return df.groupBy(*by).agg(F.sum(measure).alias(alias))
+
+
+def sort_mixed(df: DataFrame, columns: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
+    """Global sort with a direction per column: NULLs first ascending, last descending."""
+    return df.orderBy(*[F.asc_nulls_first(c) if up else F.desc_nulls_last(c)
+                        for c, up in zip(columns, ascending)])
+
+
+def union_members(new: DataFrame, known: DataFrame) -> DataFrame:
+    """Newly keyed and already keyed members together, by column name, duplicates kept."""
+    return new.unionByName(known)

@@ -32,6 +32,13 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def scan_table_by_path(spark: SparkSession, path: str, schema: T.StructType | None = None
+                       ) -> DataFrame:
+    """A stored table's rows read from its version folder, bypassing the catalog."""
+    df = spark.read.parquet(path)
+    return df.select(*[f.name for f in schema.fields]) if schema is not None else df
+
+
 def read_or_empty(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
     """The table if the catalog has it, else zero rows with ``schema``."""
     if spark.catalog.tableExists(name):
@@ -43,3 +50,31 @@ def write_parquet(df: DataFrame, path: str) -> str:
     """Replace the Parquet folder at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def ingest_csv(spark: SparkSession, src: str, bronze_path: str, batch_id: int,
+               quarantine_path: str | None = None) -> DataFrame:
+    """Land CSV files with a header as bronze rows of batch ``batch_id``.
+
+    Spark's CSV reader parses the files in parallel against the sender schema;
+    rows it cannot fit are kept aside in ``quarantine_path`` (when given) with
+    their raw text instead of being loaded.  Returns the landed rows.
+    """
+    from pyspark.sql import functions as F
+
+    from starline.schema import SENDER_COLUMNS, SENDER_SCHEMA
+
+    schema = T.StructType(list(SENDER_SCHEMA.fields)
+                          + [T.StructField("_corrupt", T.StringType())])
+    raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt").option("escape", '"')
+           .csv(src)).checkpoint(eager=True)
+    good = raw.filter(F.col("_corrupt").isNull()).select(
+        *SENDER_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"),
+        F.localtimestamp().cast("timestamp_ntz").alias("ingested_at"))
+    good.write.mode("append").parquet(bronze_path)
+    if quarantine_path is not None:
+        raw.filter(F.col("_corrupt").isNotNull()).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.col("_corrupt").alias("line")) \
+            .write.mode("append").parquet(quarantine_path)
+    return spark.read.parquet(bronze_path).filter(F.col("batch_id") == batch_id)

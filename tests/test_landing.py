@@ -65,3 +65,22 @@ def test_no_python_in_the_plan(spark, capsys):
     parse_landing_lines(lines).filter(F.col("reason").isNull()).explain()
     plan = capsys.readouterr().out
     assert "EvalPython" not in plan and "*(" in plan
+
+
+def test_csv_files_land_as_bronze(spark, tmp_root):
+    from starline.sources.tables import ingest_csv
+
+    # A made-up CSV batch with CRLF line ends, a quoted comma and a short line.
+    text = (CSV_HEADER + "\r\n" + GOOD + "\r\n"
+            + "BR2,DLR2,BETAM7,700,1,DT002,7,3,2021,South,Coast,Beta\r\n"
+            + "BR3,DLR3,Gam-X,5,1,DT003\r\n")
+    src = f"{tmp_root}/incoming"
+    import os
+    os.makedirs(src)
+    with open(f"{src}/batch.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    landed = ingest_csv(spark, src, f"{tmp_root}/bronze", 7, f"{tmp_root}/quarantine")
+    rows = {r["Branch_ID"]: r for r in landed.collect()}
+    assert set(rows) == {"BR1", "BR2"}
+    assert rows["BR1"]["DealerName"] == 'Hill, Dale "Autos"' and rows["BR1"]["batch_id"] == 7
+    assert spark.read.parquet(f"{tmp_root}/quarantine").count() == 1
