@@ -52,8 +52,8 @@ def approx_model_heavy_hitters(bronze: DataFrame, min_share: float = 0.01) -> Da
 
     The per-model sums are pre-aggregated on the map side, so the shuffle carries
     one row per model and task whatever the skew; the result is exact, which is
-    within any stated error.  ``min_share`` of 1% lies between the 0.5% floor and
-    the 2% ceiling of the report's contract.
+    within any stated error.  ``min_share`` of 1% reports every model above 2% of
+    the units and none below 0.5%.
     """
     units = F.coalesce(F.col("Units_Sold"), F.lit(0))
     per_model = (bronze.filter(F.col("Model_ID").isNotNull()).groupBy("Model_ID")
