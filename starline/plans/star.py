@@ -187,6 +187,3 @@ def changes_frame(spark: SparkSession, step: StepResult,
     rows = [(t, *step.changes[t]) for t in tables if t in step.changes]
     return spark.createDataFrame(rows, CHANGE_SCHEMA)
 
-
-def dimension_specs() -> tuple[DimensionSpec, ...]:
-    return DIMENSIONS
