@@ -46,15 +46,16 @@ def _if_small(table: DataFrame, small: bool) -> DataFrame:
 
 
 def _rarest_words(docs: DataFrame, windows: DataFrame, small: bool) -> DataFrame:
-    """Each window with its rarest word over all documents and that word's place: ``(rare, offset, words, items)``."""
+    """Each window with its rarest word over all documents and that word's place: ``(rare, offset, length, window, items)``."""
     placed = windows.select("words", "items", F.posexplode("words").alias("offset", "word")).withColumn("word", F.lower("word"))
-    counts = (docs.select(F.explode(_words(F.col("text"))).alias("word")).select(F.lower("word").alias("word"))
+    counts = (docs.select(F.explode_outer(_words(F.col("text"))).alias("word")).select(F.lower("word").alias("word"))
               .join(_if_small(placed.select("word").distinct(), small), "word", "left_semi")
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     rank = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset")
     return (placed.join(counts, "word", "left").groupBy("words").agg(F.min(rank).alias("r"), F.first("items").alias("items"))
             .filter("r.n > 0")  # a window with a word that no document has lies in none
-            .select(F.col("r.word").alias("rare"), F.col("r.offset").alias("offset"), "words", "items"))
+            .select(F.col("r.word").alias("rare"), F.col("r.offset").alias("offset"), F.size("words").alias("length"),
+                    F.array_join("words", " ").alias("window"), "items"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -72,17 +73,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
     small = windows.count() <= BROADCAST_WINDOWS
     # The documents' last, empty word finds the entry '' and so keeps one row for each document.
     end = docs.sparkSession.range(1).select(F.lit("").alias("rare"), F.lit(0).alias("offset"),
-                                            F.array(F.lit("")).alias("words"), F.array().cast("array<string>").alias("items"))
+                                            F.lit(1).alias("length"), F.lit("").alias("window"), F.array().cast("array<string>").alias("items"))
     prefixes = _rarest_words(docs, windows, small).unionByName(end).checkpoint()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("own"))
     found = (
-        texts.select("doc_id", "text_hash", "own", F.posexplode("own").alias("place", "word"))
+        texts.select("doc_id", "text_hash", "own", F.posexplode_outer("own").alias("place", "word"))
         .join(_if_small(prefixes, small), F.lower("word") == F.col("rare"))
         .withColumn("start", F.col("place") - F.col("offset"))
         .filter((F.col("rare") != "") | (F.col("place") == F.size("own") - 1))
-        .filter((F.col("start") >= 0) & (F.col("start") + F.size("words") <= F.size("own")))
-        .filter(F.transform(F.slice("own", F.col("start") + 1, F.size("words")), _small) == F.col("words"))
-        .select("doc_id", "text_hash", "items", "start", F.size("words").alias("length"), (F.col("rare") == "").alias("last"),
+        .filter((F.col("start") >= 0) & (F.col("start") + F.col("length") <= F.size("own")))
+        # Compared as joined text: functions on single elements would copy all words of a text for each of them.
+        .filter(_small(F.array_join(F.slice("own", F.greatest(F.col("start") + 1, F.lit(1)), F.col("length")), " ")) == F.col("window"))
+        .select("doc_id", "text_hash", "items", "start", "length", (F.col("rare") == "").alias("last"),
                 (F.size("own") - 1 - ((F.col("own")[0] == "") & (F.size("own") > 1)).cast("int")).alias("n_words")))
     spans = F.sort_array(F.collect_set(F.when(~F.col("last"), F.struct("start", (F.col("start") + F.col("length")).alias("end")))))
     covered = F.aggregate(

@@ -86,8 +86,9 @@ def learn_languages(labelled: DataFrame, table: PieceTable, rows_per_language: i
     usable = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     counts = labelled.filter("lang IS NOT NULL").groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    # The counts have one row for each language, as the models that every task receives.
     # Twice the wanted share by hash first, so that only few texts are sorted.
-    some = usable.join(counts, "lang").withColumn("draw", draw).filter(F.col("draw") * F.col("rows") <= 2 * rows_per_language)
+    some = usable.join(F.broadcast(counts), "lang").withColumn("draw", draw).filter(F.col("draw") * F.col("rows") <= 2 * rows_per_language)
     order = Window.partitionBy("lang").orderBy("draw", "doc_id", "text")
     chosen = (some.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= rows_per_language)
               .select("lang", "text"))

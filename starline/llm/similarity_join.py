@@ -52,21 +52,22 @@ def _prefix_length(size: Column | int, percent: int):
 def _signatures(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, folds, sums, kept = [], [], [], []
+            sizes, folds, sums, counts, kept = [], [], [], [], []
             for grams in _sets(batch.column("text"), n):
                 size = len(grams)
                 counted = int(np.searchsorted(grams, _COUNTED_BELOW))
                 sizes.append(size)
+                counts.append(counted)
                 folds.append(int(np.bitwise_xor.reduce(grams)))
                 sums.append(int(mix(grams.view(np.uint64)).view(np.int64).sum()))
                 kept.append(grams[: max(counted, _prefix_length(size, percent))] if size else grams)
             lengths = np.array([len(x) for x in kept])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(folds, pa.int64()),
-                pa.array(sums, pa.int64()),
+                pa.array(sums, pa.int64()), pa.array(counts, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
                                          pa.array(np.concatenate([*kept, np.zeros(0, np.int64)]), pa.int64())),
-            ], names=["doc_id", "size", "fold", "total", "grams"])
+            ], names=["doc_id", "size", "fold", "total", "counted", "grams"])
 
     return run
 
@@ -115,7 +116,7 @@ def link_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> D
     texts = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text"))
     path = run_root(spark, "ngram-sets")
     texts.mapInArrow(_signatures(n, percent),
-                     "doc_id long, size long, fold long, total long, grams array<long>").write.parquet(path)
+                     "doc_id long, size long, fold long, total long, counted long, grams array<long>").write.parquet(path)
     sets = spark.read.parquet(path)
 
     same = ["size", "fold", "total"]
@@ -131,8 +132,7 @@ def link_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> D
                      F.when(F.col("gram") < _COUNTED_BELOW, F.col("df")).otherwise(0).alias("df"),
                      "gram", "place")
     rare_first = (
-        sets.select("doc_id", F.expr(f"size(filter(grams, g -> g < {_COUNTED_BELOW}))").alias("counted"),
-                    F.posexplode("grams").alias("place", "gram"))
+        sets.select("doc_id", "counted", F.posexplode("grams").alias("place", "gram"))
         .join(frequency, "gram")
         .groupBy("doc_id", "counted").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
         .join(leaders, "doc_id")
