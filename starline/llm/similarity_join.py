@@ -33,6 +33,7 @@ PERCENT = 80
 # Document frequencies are counted for the n-grams in this lowest share of hash
 # values.  It exceeds 100 - PERCENT, so most prefixes are filled from them alone.
 COUNTED_SHARE = 0.3
+BROADCAST_IDS = 1_000_000
 _COUNTED_BELOW = int(COUNTED_SHARE * 2**63)
 
 
@@ -93,6 +94,10 @@ def _may_match(size_a: Column, first_a: Column, size_b: Column, first_b: Column,
 
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b, size_a, size_b) whose whole texts reach the threshold."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    # Where few documents have candidates, their ids go to every executor and only their texts move.
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    texts = texts.join(ids, "doc_id", "left_semi").checkpoint()
     wanted = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     wanted = wanted.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     compared = wanted.select("a", "b", "size_a", "size_b", "text_a", "text_b").mapInArrow(
@@ -121,9 +126,9 @@ def link_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> D
 
     same = ["size", "fold", "total"]
     classes = (sets.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id")))
-    members = (sets.select("doc_id", *same).join(classes, same, "left")
-               .select("doc_id", "size", F.coalesce("class_id", "doc_id").alias("class_id")).checkpoint())
-    leaders = members.filter("doc_id = class_id AND size > 0").select("doc_id", "size").distinct()
+    members = (sets.select("doc_id", "counted", *same).join(classes, same, "left")
+               .select("doc_id", "size", "counted", F.coalesce("class_id", "doc_id").alias("class_id")).checkpoint())
+    leaders = members.filter("doc_id = class_id AND size > 0").select("doc_id", "size", "counted").distinct()
 
     # An n-gram of a single document links nothing; only its number matters, for positions.
     frequency = (sets.select(F.explode("grams").alias("gram")).groupBy("gram")
@@ -132,9 +137,10 @@ def link_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> D
                      F.when(F.col("gram") < _COUNTED_BELOW, F.col("df")).otherwise(0).alias("df"),
                      "gram", "place")
     rare_first = (
-        sets.select("doc_id", "counted", F.posexplode("grams").alias("place", "gram"))
+        sets.select("doc_id", F.posexplode("grams").alias("at", "gram"))
+        .select("doc_id", "gram", F.when(F.col("gram") >= _COUNTED_BELOW, F.col("at")).alias("place"))
         .join(frequency, "gram")
-        .groupBy("doc_id", "counted").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+        .groupBy("doc_id").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
         .join(leaders, "doc_id")
         .withColumn("alone", F.col("counted") - F.expr("size(filter(entries, e -> NOT e.late))"))
         .select("doc_id", "size", "alone", F.posexplode("entries").alias("rank", "e"))
