@@ -2,10 +2,10 @@
 
 The join is a prefix filter with two kinds of skipping:
 
-* **Answers are derived from a similar set's answers.**  In every index list the
-  smallest document is the pivot.  All others are compared with it first, and
-  those that match take over its group; no pair inside a group is compared again,
-  so a group of near copies costs one comparison per member.
+* **Answers are derived from a similar set's answers.**  In every index list one
+  document is the pivot.  All others are compared with it first, and those that match
+  take over its group; no pair inside a group is compared again.  A few rounds with
+  other pivots join groups of near copies at a few comparisons per member.
 * **Index lists are skipped in blocks.**  What is left of a list is summed up as
   one block per group with its range of set sizes and its first position.  Two
   blocks whose bounds exclude a match are passed over without opening them.
@@ -34,6 +34,8 @@ PERCENT = 80
 # values.  It exceeds 100 - PERCENT, so most prefixes are filled from them alone.
 COUNTED_SHARE = 0.3
 BROADCAST_IDS = 1_000_000
+# Each round compares every index list with another pivot; what they leave is compared in full.
+PIVOT_ROUNDS = 3
 _COUNTED_BELOW = int(COUNTED_SHARE * 2**63)
 
 
@@ -92,6 +94,13 @@ def _may_match(size_a: Column, first_a: Column, size_b: Column, first_b: Column,
             & (most * (100 + percent) >= (size_a + size_b) * percent))
 
 
+def _ordered(left: Column, left_size: Column, right: Column, right_size: Column) -> list[Column]:
+    """A pair with the smaller document first: a, b, size_a, size_b."""
+    swap = left > right
+    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b"),
+            F.when(swap, right_size).otherwise(left_size).alias("size_a"), F.when(swap, left_size).otherwise(right_size).alias("size_b")]
+
+
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b, size_a, size_b) whose whole texts reach the threshold."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
@@ -150,14 +159,21 @@ def link_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> D
         .filter(F.col("first") <= _prefix_length(F.col("size"), percent)))
     index = rare_first.checkpoint()
 
-    pivots = index.groupBy("gram").agg(F.min(F.struct("doc_id", "size", "first")).alias("p"), F.count(F.lit(1)).alias("n"))
-    pairs = (index.join(pivots.filter("n > 1"), "gram").filter(F.col("doc_id") != F.col("p.doc_id"))
-             .filter(_may_match(F.col("size"), F.col("first"), F.col("p.size"), F.col("p.first"), percent))
-             .select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"),
-                     F.col("p.size").alias("size_a"), F.col("size").alias("size_b")).distinct())
-    compared = pairs.checkpoint()
-    links = _links(compared, texts, n, percent)
-    groups = connected_components(links, "a", "b")
+    links = groups = compared = None
+    for turn in range(PIVOT_ROUNDS):
+        entries = index if groups is None else index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        entries = entries.withColumn("group", F.lit(None).cast("long") if groups is None else F.coalesce("component", "doc_id"))
+        chosen = F.min_by(F.struct("doc_id", "size", "first", "group"), F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id"))
+        pivots = entries.groupBy("gram").agg(chosen.alias("p"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+        pairs = (entries.join(pivots, "gram").filter((F.col("doc_id") != F.col("p.doc_id")) & ~F.col("group").eqNullSafe(F.col("p.group"))
+                                                     if groups is not None else F.col("doc_id") != F.col("p.doc_id"))
+                 .filter(_may_match(F.col("size"), F.col("first"), F.col("p.size"), F.col("p.first"), percent))
+                 .select(*_ordered(F.col("doc_id"), F.col("size"), F.col("p.doc_id"), F.col("p.size"))).distinct())
+        pairs = (pairs if compared is None else pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")).checkpoint()
+        found = _links(pairs, texts, n, percent)
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links, "a", "b")
 
     entries = (index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
@@ -180,9 +196,7 @@ def link_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> D
     rest = (open_blocks.join(one, ["gram", "left"])
             .join(two, ["gram", "right"])
             .filter(_may_match(F.col("sa"), F.col("fa"), F.col("sb"), F.col("fb"), percent))
-            .select(F.least("da", "db").alias("a"), F.greatest("da", "db").alias("b"),
-                    F.when(F.col("da") < F.col("db"), F.col("sa")).otherwise(F.col("sb")).alias("size_a"),
-                    F.when(F.col("da") < F.col("db"), F.col("sb")).otherwise(F.col("sa")).alias("size_b"))
+            .select(*_ordered(F.col("da"), F.col("sa"), F.col("db"), F.col("sb")))
             .distinct().join(compared.select("a", "b"), ["a", "b"], "left_anti"))
     links = links.unionByName(_links(rest.checkpoint(), texts, n, percent))
     groups = connected_components(links, "a", "b")
