@@ -74,7 +74,8 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
     version each table starts from (default: the catalog's current ones).
     ``done`` lists tables this batch already committed (a resumed load) with
     their versions; they are not applied again.  A conflicting fact match
-    raises before any table is published.
+    raises before any table is published.  A rebuild publishes all tables together once
+    the last is written, so readers and a failed load keep the old star.
     """
     spark = wh.spark
     if versions is None:
@@ -113,12 +114,24 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
             results[FACT_TABLE] = merge_on_grain(target, fact_source, FACT_KEYS, MEASURES,
                                                  max_broadcast_rows)
         else:
-            results[FACT_TABLE] = MergeResult(fact_source, 0, 0, silver.count())
+            rebuilt_facts = silver.count()
+            results[FACT_TABLE] = MergeResult(fact_source, 0, 0, rebuilt_facts)
 
     step = StepResult(paths=dict(done))
     dim_tables = [spec.table for spec in DIMENSIONS if spec.table in results]
     with ThreadPoolExecutor(max_workers=max(1, len(dim_tables))) as pool:
         staged = dict(zip(dim_tables, pool.map(lambda t: wh.stage(results[t].table, t), dim_tables)))
+    if not incremental and FACT_TABLE in results:
+        # A rebuild renumbers all keys: readers switch to the five new tables together.
+        staged[FACT_TABLE] = wh.stage(results.pop(FACT_TABLE).table, FACT_TABLE)
+        wh.publish(staged)
+        step.paths.update(staged)
+        for table in dim_tables:
+            step.changes[table] = (0, 0, results[table].inserted)
+        step.changes[FACT_TABLE] = (0, 0, rebuilt_facts)
+        if on_commit is not None:
+            on_commit(staged)
+        return step
     for table in dim_tables:
         _publish(wh, table, staged[table], results[table], step)
     if on_commit is not None and dim_tables:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starline.operators.keys import assign_dense_keys
 from starline.plans.batches import split_newest
-from starline.plans.dimensions import DIMENSION_BY_NAME, DIMENSIONS, build_dimension
+from starline.plans.dimensions import DIMENSION_BY_NAME, DIMENSIONS, DimensionSpec, build_dimension, upsert_dimension
 from starline.plans.history import replay_history
 from starline.plans.silver import build_silver
 from starline.plans.star import (
@@ -34,7 +34,7 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
-    return Warehouse(spark, run_root(spark, label))
+    return Warehouse.for_run(spark, run_root(spark, label))
 
 
 def initial_star(spark: SparkSession, data_dir: str, label: str = "star") -> Warehouse:
@@ -106,7 +106,16 @@ def apply_newest_batch(spark: SparkSession, data_dir: str, label: str = "apply")
 
 def _upsert_dimension_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     spec = DIMENSION_BY_NAME[name]
-    wh, _ = apply_newest_batch(spark, data_dir, f"upsert-{spec.table}")
+    earlier, newest, _ = split_newest(_bronze(spark, data_dir))
+    wh = _warehouse(spark, f"upsert-{spec.table}")
+    return upsert_one_dimension(wh, spec, earlier, newest)
+
+
+def upsert_one_dimension(wh: Warehouse, spec: DimensionSpec, earlier: DataFrame, newest: DataFrame) -> DataFrame:
+    """Build one dimension from ``earlier`` and apply ``newest`` to it; no other table is read or written."""
+    wh.replace(build_dimension(build_silver(earlier), spec), spec.table)
+    stored = wh.read(spec.table)
+    wh.replace(upsert_dimension(stored, build_silver(newest), spec).table, spec.table)
     return wh.read(spec.table).select(*spec.columns)
 
 

@@ -8,6 +8,7 @@ next version, and a failed job leaves the current versions untouched.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -15,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _plain(path: str) -> str:
+    """A path without its scheme and repeated slashes, which the catalog may write differently."""
+    return re.sub(r"/+", "/", re.sub(r"^\w+:", "", path))
+
+
 class Warehouse:
     """Silver and gold tables of one star under ``root``.
 
@@ -28,6 +34,12 @@ class Warehouse:
         self.silver_ns = silver
         self.gold_ns = gold
 
+    @classmethod
+    def for_run(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse of a single run, with catalog namespaces of its own named after its folder."""
+        name = re.sub(r"\W", "_", root.rstrip("/").rsplit("/", 1)[-1])
+        return cls(spark, root, f"{name}_silver", f"{name}_gold")
+
     # -- names and paths -------------------------------------------------
     def qualified(self, table: str, layer: str = "gold") -> str:
         ns = self.gold_ns if layer == "gold" else self.silver_ns
@@ -54,12 +66,14 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def location(self, table: str, layer: str = "gold") -> str | None:
+        """Folder of the table's current version; None if it has none in this warehouse."""
         if not self.exists(table, layer):
             return None
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table, layer)}").collect()
         for r in rows:
             if r[0] == "Location":
-                return r[1]
+                # The names may still point at the tables of another warehouse.
+                return r[1] if f"{_plain(self.root)}/" in _plain(r[1]) else None
         return None
 
     # -- writing -----------------------------------------------------------

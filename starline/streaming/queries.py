@@ -76,6 +76,6 @@ def stream_ingest_landing_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_apply_batches_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "stream-star")
-    wh = Warehouse(spark, root)
+    wh = Warehouse.for_run(spark, root)
     _finish(jobs.stream_apply_batches(_bronze_stream(spark, data_dir), wh, f"{root}/_chk"))
     return wh.read(FACT_TABLE).select(*FACT_COLUMNS)
