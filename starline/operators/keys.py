@@ -43,20 +43,15 @@ def assign_dense_keys(members: DataFrame, order_by: Sequence[str | Column], key:
     out_cols = [c for c in ordered.columns if c not in ("_key_part", "_key_pos")]
     if not counts:
         return ordered.select(*out_cols, F.lit(None).cast("long").alias(key))
-    offsets: dict[int, int] = {}
+    # One offset for each partition number, those without rows included.
+    offsets = [base] * (counts[-1][0] + 1)
     running = base
     for part, rows in counts:
         offsets[part] = running
         running += rows
-    offset_of = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
+    offset_of = F.lit(offsets)
     position = F.col("_key_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     return ordered.select(
         *out_cols,
         (offset_of[F.col("_key_part")] + position + F.lit(1)).cast("long").alias(key),
     )
-
-
-def max_key(table: DataFrame, key: str) -> int:
-    """Largest key in use, 0 for an empty table."""
-    value = table.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0

@@ -13,8 +13,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting just past it."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -37,13 +37,3 @@ def lookup_key(rows: DataFrame, dim: DataFrame, business_key: str, key: str,
     elif dim_rows <= max_broadcast_rows:
         side = F.broadcast(side)
     return rows.join(side, F.col(business_key) == F.col("_lookup_bk"), "left").drop("_lookup_bk")
-
-
-def known_members(looked_up: DataFrame, key: str) -> DataFrame:
-    """Rows whose lookup found a key."""
-    return looked_up.filter(F.col(key).isNotNull())
-
-
-def new_members(looked_up: DataFrame, key: str) -> DataFrame:
-    """Rows whose lookup found no key, without the key column."""
-    return looked_up.filter(F.col(key).isNull()).drop(key)

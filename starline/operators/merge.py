@@ -81,21 +81,26 @@ def upsert_scd1(target: DataFrame, source: DataFrame, business_key: str, key: st
 def upsert_columns(target: DataFrame, source: DataFrame, on: Sequence[str],
                    update: dict[str, str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
                    ) -> DataFrame:
-    """Merge on business columns ``on``: matched rows set only the columns in
-    ``update`` (target column -> source column); unmatched source rows are
-    inserted whole.  Columns outside ``update`` keep their target values."""
-    src = source.select(*[F.col(c).alias(f"_src_{c}") for c in source.columns],
-                        F.lit(True).alias("_src_hit"))
-    src = broadcast_if_bounded(src, max_broadcast_rows)
+    """Merge on business columns ``on``, setting only the columns in ``update``
+    (target column -> source column); other columns keep their target values.
+
+    ``source`` has one row per key.  Its unmatched rows are inserted with the ``on``
+    and ``update`` columns, all others NULL.
+    """
+    values = source.select(*[F.col(c).alias(f"_src_{c}") for c in on],
+                           *[F.col(s).alias(f"_new_{t}") for t, s in update.items()],
+                           F.lit(True).alias("_src_hit"))
     cond = _and([F.col(c) == F.col(f"_src_{c}") for c in on])
-    merged = target.join(src, cond, "left").select(*[
-        (F.when(F.col("_src_hit"), F.col(f"_src_{update[c]}")).otherwise(F.col(c)).alias(c)
+    merged = target.join(broadcast_if_bounded(values, max_broadcast_rows), cond, "left").select(*[
+        (F.when(F.col("_src_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
          if c in update else F.col(c))
         for c in target.columns
     ])
-    matched = target.select(*on).join(src, cond, "left_semi")
-    inserted = source.join(matched, list(on), "left_anti")
-    return merged.unionByName(inserted, allowMissingColumns=True)
+    fresh = values.join(target.select(*on), cond, "left_anti").select(*[
+        (F.col(f"_src_{f.name}") if f.name in on
+         else F.col(f"_new_{f.name}") if f.name in update else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in target.schema.fields])
+    return merged.unionByName(fresh)
 
 
 def merge_on_grain(target: DataFrame, source: DataFrame, keys: Sequence[str],

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starline.functions import sale_date
-from starline.operators.relational import grouped_sum, sort_mixed
 from starline.plans.silver import silver_from_bronze
 from starline.sources.tables import read_source
 
@@ -19,8 +18,8 @@ from starline.sources.tables import read_source
 def units_by_year_branch(silver: DataFrame) -> DataFrame:
     """Total units per (Year, BranchName), Year ascending with NULL first, then
     Total_Units descending with NULL last.  NULL years and names are groups."""
-    totals = grouped_sum(silver, ["Year", "BranchName"], "Units_Sold", "Total_Units")
-    return sort_mixed(totals, ["Year", "Total_Units"], [True, False])
+    return (silver.groupBy("Year", "BranchName").agg(F.sum("Units_Sold").alias("Total_Units"))
+            .orderBy(F.asc_nulls_first("Year"), F.desc_nulls_last("Total_Units")))
 
 
 def units_by_year_branch_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.operators.keys import assign_dense_keys
+from starline.operators.merge import upsert_columns
 from starline.plans.batches import split_newest
 from starline.plans.dimensions import DIMENSION_BY_NAME, DIMENSIONS, DimensionSpec, build_dimension, upsert_dimension
 from starline.plans.history import replay_history
@@ -194,6 +195,29 @@ def replay_sales_batches_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(FACT_TABLE).select(*FACT_COLUMNS)
 
 
+def add_product_names(wh: Warehouse, bronze: DataFrame) -> DataFrame:
+    """Give the stored model dimension a ``Product_Name`` and return it.
+
+    A model's name is the one on its row with the latest ``ingested_at`` (ties: the
+    greatest name, NULL lowest).  Keys, categories and the other tables stay as they
+    are, and a second run changes nothing.
+    """
+    spec = DIMENSION_BY_NAME["model"]
+    known = wh.read(spec.table).select(*spec.columns).withColumn("Product_Name", F.lit(None).cast("string"))
+    at_time = bronze.groupBy("Model_ID", "ingested_at").agg(F.max("Product_Name").alias("name"))
+    names = at_time.groupBy("Model_ID").agg(F.max_by("name", "ingested_at").alias("name"))
+    wh.replace(upsert_columns(known, names.join(known.select("Model_ID"), "Model_ID", "left_semi"),
+                              ["Model_ID"], {"Product_Name": "name"}), spec.table)
+    return wh.spark.read.parquet(wh.location(spec.table))
+
+
+def add_product_to_dim_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model dimension of a full load history with each model's current product name."""
+    wh = _warehouse(spark, "product-names")
+    replay_history(wh, _bronze(spark, data_dir))
+    return add_product_names(wh, _bronze(spark, data_dir))
+
+
 def resume_star_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A resumable history load: it records committed tables per batch and, run
     again over the same folder, continues from the first batch not fully applied."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,30 +18,8 @@ def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return scan_parquet(spark, source_path(data_dir, table))
 
 
-def sql_on_files(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Query a Parquet path in SQL without registering it."""
-    cols = ", ".join(f"`{c}`" for c in columns) if columns else "*"
-    escaped = path.replace("`", "``")
-    return spark.sql(f"SELECT {cols} FROM parquet.`{escaped}`")
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table by its catalog name."""
-    return spark.table(name)
-
-
-def scan_table_by_path(spark: SparkSession, path: str, schema: T.StructType | None = None
-                       ) -> DataFrame:
-    """A stored table's rows read from its version folder, bypassing the catalog."""
-    df = spark.read.parquet(path)
-    return df.select(*[f.name for f in schema.fields]) if schema is not None else df
 
 
-def read_or_empty(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-    """The table if the catalog has it, else zero rows with ``schema``."""
-    if spark.catalog.tableExists(name):
-        return spark.table(name).select(*[f.name for f in schema.fields])
-    return spark.createDataFrame([], schema)
 
 
 def write_parquet(df: DataFrame, path: str) -> str:

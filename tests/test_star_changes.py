@@ -3,10 +3,11 @@
 import pytest
 from helpers import bronze_df, rows_of, ts
 
+from starline.operators.merge import upsert_columns
 from starline.plans.dimensions import DIMENSION_BY_NAME
 from starline.plans.history import CommitLog
 from starline.plans.star import current_versions, load_star, load_star_initial
-from starline.plans.star_jobs import upsert_one_dimension
+from starline.plans.star_jobs import add_product_names, upsert_one_dimension
 from starline.schema import FACT_TABLE
 from starline.sources.warehouse import Warehouse
 from starline.streaming import jobs
@@ -88,3 +89,21 @@ def test_daily_revenue_has_the_newest_days_and_drops_late_sales(spark, tmp_root,
         assert got == [("2021-04-30", 1, 1), ("2021-06-30", 10, 2)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_named_columns_are_set_and_new_rows_inserted(spark):
+    target = spark.createDataFrame([(1, "a", "x", 5), (2, "b", "y", 6)], "key int, id string, label string, n int")
+    source = spark.createDataFrame([("a", "X", 9), ("c", "Z", 9), ("b", None, 9)], "id string, name string, n int")
+    result = upsert_columns(target, source, ["id"], {"label": "name"})
+    assert sorted(map(tuple, result.collect()), key=lambda r: r[1]) == [(1, "a", "X", 5), (2, "b", None, 6), (None, "c", "Z", None)]
+
+
+def test_product_names_leave_keys_and_other_tables(spark, tmp_root):
+    wh = Warehouse.for_run(spark, tmp_root)
+    rows = bronze_df(spark, [sale("BR1", "One", 10)], 1, ts(1)).unionByName(
+        bronze_df(spark, [sale("BR1", "One", 10)[:-1] + ("KIA ",)], 2, ts(2)))
+    load_star_initial(wh, rows)
+    before = current_versions(wh)
+    once = rows_of(add_product_names(wh, rows))
+    assert once == rows_of(add_product_names(wh, rows)) == [(1, "Kia-M1", rows_of(spark.read.parquet(before["dim_model"]))[0][2], "KIA ")]
+    assert {t for t, path in current_versions(wh).items() if path != before[t]} == {"dim_model"}
