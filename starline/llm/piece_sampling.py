@@ -33,7 +33,7 @@ _RANK_OFFSET = 10
 _LEAST_LOG = 745
 _CHUNK_BYTES = 4 << 20
 # A task remembers the lattices of about this many words, then begins anew.
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 200_000
 
 
 @dataclass
