@@ -321,3 +321,29 @@ WHERE s.RevPerUnit < b.low OR s.RevPerUnit > b.high
 
 
 DISTINCT_BRONZE_ROWS_SQL = "SELECT DISTINCT * FROM bronze_car_sales"
+
+
+def late_sales_by_branch(bronze: DataFrame, days: int = 30) -> DataFrame:
+    """Per branch and month of sale, the revenue that arrived more than ``days`` days after the sale.
+
+    Only rows with a real sale date count.  ``late_share`` is NULL where revenue is NULL or 0.
+    """
+    late = F.date_diff(F.col("ingested_at").cast("date"), F.col("_sold")) > days
+    return (bronze.withColumn("_sold", sale_date()).filter(F.col("_sold").isNotNull())
+            .groupBy("Branch_ID", "Year", "Month")
+            .agg(F.sum("Revenue").alias("revenue"),
+                 F.coalesce(F.sum(F.when(late, F.col("Revenue"))), F.lit(0)).cast("long").alias("late_revenue"))
+            .withColumn("late_share", F.try_divide(F.col("late_revenue").cast("double"), F.col("revenue").cast("double"))))
+
+
+def late_sales_by_branch_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_sales_by_branch(_bronze(spark, data_dir))
+
+
+LATE_SALES_BY_BRANCH_SQL = f"""
+WITH s AS (SELECT *, {SALE_DATE_SQL} AS sold FROM bronze_car_sales),
+g AS (SELECT Branch_ID, "Year", "Month", CAST(sum(Revenue) AS BIGINT) AS revenue,
+             CAST(coalesce(sum(Revenue) FILTER (WHERE date_diff('day', sold, ingested_at::DATE) > 30), 0) AS BIGINT) AS late_revenue
+      FROM s WHERE sold IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN revenue <> 0 THEN CAST(late_revenue AS DOUBLE) / revenue END AS late_share FROM g
+"""

@@ -28,6 +28,7 @@ CASES = [
     (quality.null_profile_by_batch_query, quality.NULL_PROFILE_BY_BATCH_SQL),
     (quality.measure_anomalies_query, quality.MEASURE_ANOMALIES_SQL),
     (quality.late_arriving_sales_query, quality.LATE_ARRIVING_SALES_SQL),
+    (quality.late_sales_by_branch_query, quality.LATE_SALES_BY_BRANCH_SQL),
     (quality.batch_row_reconciliation_query, quality.BATCH_ROW_RECONCILIATION_SQL),
     (quality.rev_per_unit_outliers_query, quality.REV_PER_UNIT_OUTLIERS_SQL),
     (landing_jobs.ingest_landing_csv_query, landing_jobs.INGEST_LANDING_CSV_SQL),
@@ -47,7 +48,7 @@ CASES = [
 ]
 
 
-ODD_CASES = CASES[:26]
+ODD_CASES = CASES[:27]
 
 
 @pytest.fixture(scope="module")
