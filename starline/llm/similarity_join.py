@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.llm.components import connected_components
+from starline.llm.scratch import frees_shuffles
 from starline.llm.wordhash import chunks, mix, ngram_hashes, word_hashes
 from starline.session import checkpoint_root, run_root
 from starline.sources.tables import read_source
@@ -36,6 +37,7 @@ COUNTED_SHARE = 0.3
 BROADCAST_IDS = 1_000_000
 # Each round compares every index list with another pivot; what they leave is compared in full.
 PIVOT_ROUNDS = 3
+BLOCK_DOCUMENTS = 128
 _COUNTED_BELOW = int(COUNTED_SHARE * 2**63)
 
 
@@ -76,12 +78,23 @@ def _signatures(n: int, percent: int):
 
 
 def _shared(n: int):
+    """Overlaps of pairs, read from rows sorted by block: first the block's texts, then its pairs."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, sets = None, {}
         for batch in batches:
-            both = zip(_sets(batch.column("text_a"), n), _sets(batch.column("text_b"), n))
-            shared = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in both]
+            blocks, left, right = (batch.column(c).to_pylist() for c in ("block", "a", "b"))
+            pairs, shared = [], []
+            for i, own in enumerate(_sets(batch.column("text"), n)):
+                if blocks[i] != current:
+                    current, sets = blocks[i], {}
+                if right[i] is None:
+                    sets[left[i]] = own
+                elif left[i] in sets and right[i] in sets:
+                    pairs.append(i)
+                    shared.append(len(np.intersect1d(sets[left[i]], sets[right[i]], assume_unique=True)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), batch.column("size_a"), batch.column("size_b"),
+                [*(batch.column(c).take(pa.array(pairs, pa.int64())) for c in ("a", "b", "size_a", "size_b")),
                  pa.array(shared, pa.int64())], names=["a", "b", "size_a", "size_b", "shared"])
 
     return run
@@ -104,17 +117,36 @@ def _ordered(left: Column, left_size: Column, right: Column, right_size: Column)
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b, size_a, size_b) whose whole texts reach the threshold."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    count = ids.count()
+    # Documents are dealt into blocks.  All pairs of two blocks are compared in one place, so
+    # a text moves once for each block it has partners in, not once for each partner.
+    blocks = count // BLOCK_DOCUMENTS + 1
+    block = F.pmod(F.xxhash64("a"), F.lit(blocks)) * blocks + F.pmod(F.xxhash64("b"), F.lit(blocks))
+    pairs = pairs.withColumn("block", block)
     # Where few documents have candidates, their ids go to every executor and only their texts move.
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = texts.join(ids, "doc_id", "left_semi").checkpoint()
-    wanted = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    wanted = wanted.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    compared = wanted.select("a", "b", "size_a", "size_b", "text_a", "text_b").mapInArrow(
-        _shared(n), "a long, b long, size_a long, size_b long, shared long")
+    texts = texts.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    places = pairs.select("block", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    none = F.lit(None).cast("long")
+    rows = (places.join(texts, "doc_id")
+            .select("block", F.col("doc_id").alias("a"), none.alias("b"), none.alias("size_a"), none.alias("size_b"), "text")
+            .unionByName(pairs.select("block", "a", "b", "size_a", "size_b", F.lit(None).cast("string").alias("text"))))
+    compared = (rows.repartition("block").sortWithinPartitions("block", F.col("b").asc_nulls_first())
+                .mapInArrow(_shared(n), "a long, b long, size_a long, size_b long, shared long"))
     return (compared.filter(F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * percent)
             .select("a", "b").distinct().checkpoint())
 
 
+def _nearest_groups(links: DataFrame) -> DataFrame:
+    """``(node, component)`` with the smallest document a node is linked with, or itself if smaller.
+
+    Documents of one group are connected; connected ones may still be in different groups.
+    """
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("a").alias("other")),
+                             F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("e")
+    return links.select(ends).groupBy("e.node").agg(F.min("e.other").alias("component"))
+
+
+@frees_shuffles
 def link_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id)`` per document.
 
@@ -173,8 +205,9 @@ def link_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> D
         found = _links(pairs, texts, n, percent)
         compared = pairs if compared is None else compared.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        groups = connected_components(links, "a", "b")
+        groups = _nearest_groups(links)
 
+    groups = connected_components(links, "a", "b").checkpoint()
     entries = (index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
     blocks = entries.groupBy("gram", "component").agg(
@@ -198,7 +231,8 @@ def link_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> D
             .filter(_may_match(F.col("sa"), F.col("fa"), F.col("sb"), F.col("fb"), percent))
             .select(*_ordered(F.col("da"), F.col("sa"), F.col("db"), F.col("sb")))
             .distinct().join(compared.select("a", "b"), ["a", "b"], "left_anti"))
-    links = links.unionByName(_links(rest.checkpoint(), texts, n, percent))
+    # The components so far stand for the links that made them.
+    links = groups.toDF("a", "b").unionByName(_links(rest.checkpoint(), texts, n, percent))
     groups = connected_components(links, "a", "b")
     return (members.join(groups, F.col("class_id") == F.col("node"), "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
