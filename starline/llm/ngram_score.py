@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starline.llm.scratch import frees_shuffles
 from starline.llm.wordhash import chunks, mix, word_hashes
 from starline.session import checkpoint_root
 from starline.sources.tables import read_source
@@ -59,6 +60,7 @@ def _grams(part: int | None, parts: int):
     return run
 
 
+@frees_shuffles
 def score_documents(docs: DataFrame, backoff: float = BACKOFF, least_count: int = LEAST_COUNT, parts: int = PARTS) -> DataFrame:
     """One row ``(doc_id, n_words, log_score)`` per document, with counts taken from all of ``docs``.
 
