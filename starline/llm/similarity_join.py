@@ -83,16 +83,21 @@ def _shared(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sets = None, {}
         for batch in batches:
-            blocks, left, right = (batch.column(c).to_pylist() for c in ("block", "a", "b"))
+            blocks, left, right, left_size, right_size = (
+                batch.column(c).to_pylist() for c in ("block", "a", "b", "size_a", "size_b"))
             pairs, shared = [], []
             for i, own in enumerate(_sets(batch.column("text"), n)):
                 if blocks[i] != current:
                     current, sets = blocks[i], {}
                 if right[i] is None:
-                    sets[left[i]] = own
-                elif left[i] in sets and right[i] in sets:
-                    pairs.append(i)
-                    shared.append(len(np.intersect1d(sets[left[i]], sets[right[i]], assume_unique=True)))
+                    # Rows that repeat a doc_id with another text stand beside each other.
+                    known = sets.setdefault((left[i], len(own)), [])
+                    if not any(np.array_equal(own, x) for x in known):
+                        known.append(own)
+                    continue
+                pairs.append(i)
+                shared.append(max(len(np.intersect1d(x, y, assume_unique=True))
+                                  for x in sets[left[i], left_size[i]] for y in sets[right[i], right_size[i]]))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).take(pa.array(pairs, pa.int64())) for c in ("a", "b", "size_a", "size_b")),
                  pa.array(shared, pa.int64())], names=["a", "b", "size_a", "size_b", "shared"])
