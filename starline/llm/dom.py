@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from zlib import crc32
 
 # Elements whose content is no text of the page.
 _SILENT = "script|style|noscript|template|textarea|title|iframe|svg|select|button|object|canvas"
@@ -32,14 +33,23 @@ class Node:
     text: str = ""  # for text nodes, which have the tag ''
     prose: bool = False  # text nodes: stands in a heading, paragraph or quotation
     linked: int = 0  # characters of the text inside links
+    places: tuple[int, int] = (0, 0)  # hashes of the tags from the root to here, without and with their classes
     children: list["Node"] = field(default_factory=list)
 
 
-def _is_noise(tag: str, rest: str, in_article: bool) -> bool:
-    if tag in _NOISE_TAGS or tag == "header" and not in_article:
-        return True
+def _role_words(rest: str) -> list[str]:
     words = " ".join(m[2].strip("\"'") for m in _ATTRIBUTE.finditer(rest)) if "=" in rest else ""
-    return bool(words) and not _NOISE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", words.lower()))
+    return re.split(r"[^a-z0-9]+", words.lower()) if words else []
+
+
+def _is_noise(tag: str, words: list[str], in_article: bool) -> bool:
+    return tag in _NOISE_TAGS or tag == "header" and not in_article or not _NOISE_WORDS.isdisjoint(words)
+
+
+def _places(above: tuple[int, int], tag: str, words: list[str]) -> tuple[int, int]:
+    # Words with digits number single pages or elements.
+    styled = " ".join([tag, *(w for w in words if w.isalpha())])
+    return tuple((place * 0x9E3779B97F4A7C15 + crc32(name.encode()) + 1) % 2**64 for place, name in zip(above, (tag, styled)))
 
 
 def parse(page: str | None) -> Node:
@@ -52,7 +62,7 @@ def parse(page: str | None) -> Node:
         text = " ".join(html.unescape("".join(run)).split())
         if text:
             top = stack[-1]
-            top.children.append(Node("", top.noise, top.article, text, top.tag in _PROSE, linked))
+            top.children.append(Node("", top.noise, top.article, text, top.tag in _PROSE, linked, top.places))
         run.clear()
         linked = 0
 
@@ -82,7 +92,8 @@ def parse(page: str | None) -> Node:
             stack.pop()
         above = stack[-1]
         article = above.article or tag in ("article", "main")
-        node = Node(tag, above.noise or _is_noise(tag, token["rest"] or "", above.article), article)
+        words = _role_words(token["rest"] or "")
+        node = Node(tag, above.noise or _is_noise(tag, words, above.article), article, places=_places(above.places, tag, words))
         above.children.append(node)
         stack.append(node)
     run.append(page[at:])

@@ -1,91 +1,136 @@
 """Main text of web pages, with a template learned for each host.
 
-Pages of one host share a template.  A few of them are aligned pairwise by simple
-tree matching: text that stays the same at its place is template, a place whose text
-varies is a slot for content.  The slots inside the article are the page's text; tags,
-classes and ids rule out menus, notices, adverts, forms and reader comments, whose
-text may vary too.
+Pages of one host share a template.  All its pages are laid over each other as trees:
+blocks with the same tags above them have the same place.  Text that stays the same at
+its place is template, a place whose text varies is a slot for content.  The slots
+inside the article are the page's text; tags, classes and ids rule out menus, notices,
+adverts, forms and reader comments, whose text may vary too.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starline.llm.dom import Node, match_trees, parse, texts
+from starline.llm.dom import Node, parse, texts
+from starline.llm.wordhash import mix, word_hashes
+from starline.session import checkpoint_root
 from starline.sources.tables import read_source
 
-PAGES_PER_TEMPLATE = 6
-# Alignment takes time with the product of two pages' nodes, so templates are learned from pages up to this size.
-TEMPLATE_PAGE_CHARS = 60_000
+LEAST_PAGES = 3
+# A text of some length that so many pages repeat word for word is template, however many pages do without it.
+MANY_PAGES = 10
+LONG_TEXT_WORDS = 6
+# Pages are near copies if so many of their smallest word hashes agree.
+SKETCH = 16
+AGREEING = 8
 _HOST = r"^[^:/?#]*://([^/?#]*)"
+_SALTS = mix(np.arange(1, SKETCH + 1)) | np.uint64(1)
+_MARKS = "site long, page long, sketch array<long>, place array<long>, key array<long>, lengthy array<boolean>, prose array<boolean>"
 
 
-def template_texts(pages: list[str]) -> list[str]:
-    """Texts that keep their place in more than half of the distinct pages; none from fewer than three."""
-    trees = {" ".join(n.text for n in texts(tree)): tree for tree in map(parse, pages)}
-    trees = list(trees.values())
-    if len(trees) < 3:
-        return []
-    seen: Counter[str] = Counter()
-    for tree in trees:
-        constant: Counter[int] = Counter()
-        text: dict[int, str] = {}
-        for other in trees:
-            if other is not tree:
-                for a, b in match_trees(tree, other):
-                    constant[id(a)] += a.text == b.text
-                    text[id(a)] = a.text
-        seen.update({text[k] for k, n in constant.items() if 2 * (n + 1) > len(trees)})
-    return sorted(t for t, n in seen.items() if 2 * n > len(trees))
-
-
-def main_text(tree: Node, template: set[str]) -> str:
+def block_keys(blocks: list[Node]) -> tuple[np.ndarray, np.ndarray]:
+    """Two places of each block, by tags and by tags with classes, and a key for its text at each."""
+    place = np.array([n.places for n in blocks], dtype=np.uint64).reshape(-1, 2)
+    text = [int.from_bytes(blake2b(n.text.encode("utf-8", "replace"), digest_size=8).digest(), "little") for n in blocks]
+    return place.view(np.int64), mix(place + mix(np.array(text, dtype=np.uint64))[:, None]).view(np.int64)
+
+
+def main_text(tree: Node, template: np.ndarray) -> str:
     """The blocks of the page's articles, or of the whole page if it marks none, without noise and template.
 
-    Headings and paragraphs of an article stay even if most pages of the host repeat
-    them: that happens where a host publishes copies.
+    Headings and paragraphs of an article stay even if most pages of the host repeat them.
     """
-    blocks = [n for n in texts(tree) if not n.noise and (n.article and n.prose or n.text not in template)]
+    blocks = [n for n in texts(tree) if not n.noise]
+    if len(template):
+        known = np.isin(block_keys(blocks)[1], template).any(axis=1)
+        blocks = [n for n, k in zip(blocks, known) if n.article and n.prose or not k]
     inside = [n.text for n in blocks if n.article]
     return " ".join(inside or [n.text for n in blocks if 2 * n.linked <= len(n.text)])
 
 
-def _learn(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"host": rows["host"].iloc[:1], "template": [template_texts(rows["html"].tolist())]})
+def _sketch(text: str) -> np.ndarray:
+    words = word_hashes(pa.array([text], pa.string()))[0]
+    return np.array([(words * salt).min() for salt in _SALTS] if len(words) else [0] * SKETCH, dtype=np.uint64)
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct texts of each page at their places, each place by itself with the key 0, and a sketch of the article."""
+    for batch in batches:
+        rows = []
+        for page in batch.column("html").to_pylist():
+            blocks = [n for n in texts(parse(page)) if not n.noise]
+            place, key = (x.ravel() for x in block_keys(blocks))
+            lengthy = np.repeat(np.array([n.text.count(" ") + 1 >= LONG_TEXT_WORDS for n in blocks], dtype=bool), 2)
+            prose = np.repeat(np.array([n.article and n.prose for n in blocks], dtype=bool), 2)
+            key, which = np.unique(key, return_index=True)
+            every, first = np.unique(place, return_index=True)
+            rows.append((_sketch(" ".join(n.text for n in blocks if n.article)).view(np.int64), np.concatenate([place[which], every]),
+                         np.concatenate([key, np.zeros(len(every), np.int64)]),
+                         np.concatenate([lengthy[which], np.zeros(len(every), bool)]), np.concatenate([prose[which], prose[first]])))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("site"), batch.column("page"), *(pa.array([r[i] for r in rows], pa.list_(kind)) for i, kind in enumerate(kinds))],
+            names=["site", "page", "sketch", "place", "key", "lengthy", "prose"])
+
+
+def _originals(marks: DataFrame) -> DataFrame:
+    """Rows ``(site, page, original)`` for near copies: the page with the least hash that shares most of the sketch."""
+    sketches = marks.select("site", "page", F.posexplode("sketch").alias("k", "value"))
+    firsts = (sketches.groupBy("site", "k", "value").agg(F.min("page").alias("original"), F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") > 1).drop("n"))
+    return (sketches.join(firsts, ["site", "k", "value"]).groupBy("site", "page", "original").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") >= AGREEING).groupBy("site", "page").agg(F.max_by("original", F.struct("n", "original")).alias("original")))
+
+
+def learn_templates(pages: DataFrame) -> DataFrame:
+    """Rows ``(site, template)`` from all of ``pages (site, page, html)``: keys of the texts that are template.
+
+    Template is what most pages with its place have in common, or many pages if it is
+    long.  Near copies would make an article's own headings and paragraphs look
+    constant, so for these they count as one page.
+    """
+    marks = pages.mapInArrow(_marks, _MARKS).dropDuplicates(["site", "page"]).checkpoint()
+    counts = (marks.join(_originals(marks), ["site", "page"], "left")
+              .select("site", "page", "original", F.explode(F.arrays_zip("place", "key", "lengthy", "prose")).alias("m"))
+              .withColumn("of", F.when(F.col("m.prose"), F.coalesce("original", "page")).otherwise(F.col("page")))
+              .groupBy("site", "m.place", "m.key", "m.lengthy").agg(F.count_distinct("of").alias("n"), F.count(F.lit(1)).alias("pages"))
+              .filter(F.col("n") >= LEAST_PAGES))
+    everywhere = F.max(F.when(F.col("key") == 0, F.col("n"))).over(Window.partitionBy("site", "place"))
+    # A few copies always go unrecognised; they must not make a much copied text template.
+    return (counts.withColumn("everywhere", everywhere).filter((F.col("key") != 0) & (10 * F.col("n") >= F.col("pages")))
+            .filter((2 * F.col("n") > F.col("everywhere")) | F.col("lengthy") & (F.col("n") >= MANY_PAGES))
+            .groupBy("site").agg(F.collect_set("key").alias("template")))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [main_text(parse(page), set(template or ()))
+        found = [main_text(parse(page), np.array(template or [], dtype=np.int64))
                  for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())],
             names=["page_id", "url", "text", "n_chars"])
 
 
-def extract_text(pages: DataFrame, pages_per_template: int = PAGES_PER_TEMPLATE) -> DataFrame:
+def extract_text(pages: DataFrame) -> DataFrame:
     """One row ``(page_id, url, text, n_chars)`` per page.
 
-    A template is learned from at most ``pages_per_template`` pages of a host, those
-    with the lowest hashes; it is then taken out of every page of the host.  Character
-    references are decoded, white space in a block becomes one space, and blocks are
-    joined in page order by one space.  A null or empty page has an empty text, a page
-    without a host no template.  Other columns are ignored; repeated rows give repeated
-    results.
+    A template is learned from all distinct pages of a host, three at least, and taken
+    out of every page of the host, except an article's headings and paragraphs.  Character references are
+    decoded, white space in a block becomes one space, and blocks are joined in page
+    order by one space.  A null or empty page has an empty text, a page without a host
+    no template.  Other columns are ignored; repeated rows give repeated results.
     """
-    pages = pages.select("page_id", "url", "html", F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id", F.xxhash64("html"))
-    chosen = (pages.filter(F.col("host").isNotNull() & (F.length("html") <= TEMPLATE_PAGE_CHARS))
-              .select("host", "page_id", "html").withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= pages_per_template).select("host", "html"))
-    templates = chosen.groupBy("host").applyInPandas(_learn, "host string, template array<string>").filter("size(template) > 0")
-    return (pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    checkpoint_root(pages.sparkSession)
+    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
+    pages = pages.select("page_id", "url", "html", F.when(host.isNotNull(), F.xxhash64(host)).alias("site"))
+    templates = learn_templates(pages.filter("site is not null and html is not null").select("site", F.xxhash64("html").alias("page"), "html"))
+    return (pages.join(templates, "site", "left").select("page_id", "url", "html", "template")
             .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
 
 

@@ -1,5 +1,7 @@
 """Main text of small pages written for the test."""
 
+import random
+
 from starline.llm.dom import match_trees, parse
 from starline.llm.page_text import extract_text
 
@@ -35,6 +37,23 @@ def test_template_noise_and_markup_go(spark):
     assert extract_text(docs.limit(0)).count() == 0
 
 
+def words(rng, n):
+    return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+
+def test_template_comes_from_all_pages_of_a_host(spark):
+    rng = random.Random(1)
+    rare, other = "Call our desk for help with this page", "Second layout"
+    rows, want = [], {}
+    for i in range(200):
+        own = words(rng, 12000 if i % 20 == 0 else 20)
+        extra = f"<div>{rare}</div>" if i % 10 == 0 else f"<section class='b'><div>{other}</div></section>" if i % 10 == 1 else ""
+        rows.append((i, f"http://a.example/{i}", f"<article><p>{own}</p>{extra}</article>"))
+        want[i] = own
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == want
+
+
 def test_tree_matching_aligns_in_order():
     a = parse("<div><p>same</p><p>old</p></div>")
     b = parse("<div><h2>new</h2><p>same</p><p>young</p></div>")
