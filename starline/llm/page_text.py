@@ -29,6 +29,7 @@ LONG_TEXT_WORDS = 6
 # Pages are near copies if so many of their smallest word hashes agree.
 SKETCH = 16
 AGREEING = 8
+BROADCAST_KEYS = 1_000_000
 _HOST = r"^[^:/?#]*://([^/?#]*)"
 _SALTS = mix(np.arange(1, SKETCH + 1)) | np.uint64(1)
 _MARKS = "site long, page long, sketch array<long>, place array<long>, key array<long>, lengthy array<boolean>, prose array<boolean>"
@@ -42,14 +43,11 @@ def block_keys(blocks: list[Node]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def main_text(tree: Node, template: np.ndarray) -> str:
-    """The blocks of the page's articles, or of the whole page if it marks none, without noise and template.
-
-    Headings and paragraphs of an article stay even if most pages of the host repeat them.
-    """
+    """The blocks of the page's articles, or of the whole page if it marks none, without noise and template."""
     blocks = [n for n in texts(tree) if not n.noise]
     if len(template):
         known = np.isin(block_keys(blocks)[1], template).any(axis=1)
-        blocks = [n for n, k in zip(blocks, known) if n.article and n.prose or not k]
+        blocks = [n for n, k in zip(blocks, known) if not k]
     inside = [n.text for n in blocks if n.article]
     return " ".join(inside or [n.text for n in blocks if 2 * n.linked <= len(n.text)])
 
@@ -121,7 +119,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """One row ``(page_id, url, text, n_chars)`` per page.
 
     A template is learned from all distinct pages of a host, three at least, and taken
-    out of every page of the host, except an article's headings and paragraphs.  Character references are
+    out of every page of the host, its articles included.  Character references are
     decoded, white space in a block becomes one space, and blocks are joined in page
     order by one space.  A null or empty page has an empty text, a page without a host
     no template.  Other columns are ignored; repeated rows give repeated results.
@@ -130,6 +128,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     pages = pages.select("page_id", "url", "html", F.when(host.isNotNull(), F.xxhash64(host)).alias("site"))
     templates = learn_templates(pages.filter("site is not null and html is not null").select("site", F.xxhash64("html").alias("page"), "html"))
+    templates = templates.checkpoint()
+    # Templates of few hosts are sent to every task, so that the pages need no shuffle.
+    if (templates.agg(F.sum(F.size("template") + 1)).first()[0] or 0) <= BROADCAST_KEYS:
+        templates = F.broadcast(templates)
     return (pages.join(templates, "site", "left").select("page_id", "url", "html", "template")
             .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
 

@@ -54,6 +54,19 @@ def test_template_comes_from_all_pages_of_a_host(spark):
     assert got == want
 
 
+def test_repeated_notice_in_articles_goes_and_copied_articles_stay(spark):
+    rng = random.Random(2)
+    notice = "All rights in this story are reserved"
+    copied = [words(rng, 30) for _ in range(3)]
+    rows, want = [], {}
+    for i in range(60):
+        own = [*copied, words(rng, 3)] if i % 2 else [words(rng, 30), words(rng, 30)]
+        rows.append((i, f"http://a.example/{i}", "<article>" + "".join(f"<p>{p}</p>" for p in [*own, notice]) + "</article>"))
+        want[i] = " ".join(own)
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == want
+
+
 def test_tree_matching_aligns_in_order():
     a = parse("<div><p>same</p><p>old</p></div>")
     b = parse("<div><h2>new</h2><p>same</p><p>young</p></div>")
