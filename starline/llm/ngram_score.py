@@ -1,15 +1,20 @@
-"""Language-model scores of documents by stupid backoff over word pairs.
-
-The score of a word after another is the pair's count over the first word's count if
-the pair is frequent enough, else a fixed share of the word's own frequency.  Summed
-over a text this is the back-off score of every word, plus a gain for each counted
-pair.  Both parts are joins of count tables with the documents' exploded n-grams.
-Pairs are taken up in parts by hash, so that only one part of the pair table and of the
-exploded pairs exists at a time.
+"""Language-model scores of documents by stupid backoff over word n-grams.
+
+The score of a word is the count of the n-gram that ends in it over the count of that
+n-gram without it.  If the n-gram was never seen, a fixed share of the score with one
+word less before it counts.  The texts scored are the texts counted, so every n-gram
+was seen, and a word backs off only where its text has too few words before it.  The
+logs of all words then add up to the logs of the two longest orders' counts: each
+longest n-gram's, less those of the n-grams before a word.  Shorter orders matter for
+texts that are shorter still.
+
+Every order's counts are dealt out by hash, each share with the documents that hold its
+n-grams.  The shares are taken up in parts, so that only one part of them exists at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,90 +23,133 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.llm.scratch import frees_shuffles
-from starline.llm.wordhash import chunks, mix, word_hashes
+from starline.llm.wordhash import chunks, mix, ngram_hashes, word_hashes
 from starline.session import checkpoint_root
 from starline.sources.tables import read_source
 
 BACKOFF = 0.4
-LEAST_COUNT = 2
-PARTS = 4
-
-
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    ends = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*values, np.zeros(0, np.int64)]).astype(np.int64)))
-
-
-def _grams(part: int | None, parts: int):
-    """Distinct words (part None) or word pairs of one part for each text, with their counts."""
+ORDER = 3
+PARTS = 2
+_SHARE_GRAMS = 4_000_000
+_SHARE = "share long, doc_id array<long>, text_hash array<long>, gram binary, doc binary, n binary, weight binary"
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in chunks(batch.column("text")):
+            piece = batch.slice(start, stop - start)
+            n = np.diff(word_hashes(piece.column("text"))[1])
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("text_hash"), pa.array(n, pa.int64())],
+                                             names=["doc_id", "text_hash", "n_words"])
+
+
+def _weighted(words: np.ndarray, at: np.ndarray, size: int, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All n-grams of one size, the text of each, and how often the log of its count enters the text's score."""
+    length = np.diff(at)
+    doc = np.repeat(np.arange(len(length)), length)
+    place = np.arange(len(words)) - at[doc]
+    inside = np.flatnonzero(place + size <= length[doc])
+    if not len(inside):
+        return words[:0], doc[:0], doc[:0]
+    doc, place = doc[inside], place[inside]
+    if size == order:
+        weight = np.ones(len(doc), dtype=np.int64)
+    elif size == order - 1:
+        weight = (place == 0).astype(np.int64) - (place + size < length[doc])
+    else:
+        weight = (length[doc] == size).astype(np.int64)
+    return ngram_hashes(words, size)[inside], doc, weight
+
+
+def _deal(order: int, part: int, parts: int, shares: int):
+    """The n-grams of one part, a row for each share and some texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in chunks(batch.column("text")):
                 piece = batch.slice(start, stop - start)
+                ids, hashes = (piece.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_hash"))
                 words, at = word_hashes(piece.column("text"))
-                before, word, times = [], [], []
-                for i in range(len(piece)):
-                    own = words[at[i] : at[i + 1]]
-                    if part is None:
-                        second, n = np.unique(own, return_counts=True)
-                        first = second[:0]
-                    else:
-                        pair = mix(own[:-1]) + own[1:]
-                        mine = np.flatnonzero(mix(pair) % np.uint64(parts) == part)
-                        _, which, n = np.unique(pair[mine], return_index=True, return_counts=True)
-                        first, second = own[mine[which]], own[mine[which] + 1]
-                    before.append(first.view(np.int64))
-                    word.append(second.view(np.int64))
-                    times.append(n)
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("text_hash"), _lists(before), _lists(word), _lists(times)],
-                                                 names=["doc_id", "text_hash", "before", "word", "n"])
+                found = []
+                for size in range(1, order + 1):
+                    gram, doc, weight = _weighted(words, at, size, order)
+                    mine = np.flatnonzero(gram % np.uint64(parts) == part)
+                    gram, doc, weight = gram[mine], doc[mine], weight[mine]
+                    if size < order - 1:
+                        doc = np.where(weight == 0, 0, doc)  # only counted, for whichever text
+                    _, first, same = np.unique(gram + mix(doc), return_index=True, return_inverse=True)
+                    found.append((gram[first], doc[first], np.bincount(same, minlength=len(first)),
+                                  np.bincount(same, weight, minlength=len(first))))
+                gram, doc, n, weight = (np.concatenate(x) for x in zip(*found))
+                share = (gram // np.uint64(parts) % np.uint64(shares)).astype(np.int64)
+                by = np.lexsort((doc, share))
+                gram, doc, n, weight, share = gram[by], doc[by], n[by].astype(np.int32), weight[by].astype(np.int32), share[by]
+                cuts = np.flatnonzero(np.diff(share, prepend=-1, append=-1)) if len(share) else []
+                rows = []
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    own, which = np.unique(doc[a:b], return_inverse=True)
+                    rows.append((int(share[a]), ids[own], hashes[own], gram[a:b].tobytes(), which.astype(np.int32).tobytes(),
+                                 n[a:b].tobytes(), weight[a:b].tobytes()))
+                kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 4)
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                                                 names=["share", "doc_id", "text_hash", "gram", "doc", "n", "weight"])
 
     return run
 
 
+def _score_share(rows: pa.Table) -> pa.Table:
+    """What one share's n-grams add to the scores of the texts that hold them."""
+
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in rows.column(name)])
+
+    texts = rows.column("doc_id").combine_chunks().flatten(), rows.column("text_hash").combine_chunks().flatten()
+    sizes = [len(x) for x in rows.column("doc_id")]
+    lengths = [x.as_buffer().size // 4 for x in rows.column("doc")]
+    doc = joined("doc", np.int32) + np.repeat(np.cumsum([0, *sizes[:-1]]), lengths)
+    _, gram = np.unique(joined("gram", np.uint64), return_inverse=True)
+    log = np.log(np.bincount(gram, joined("n", np.int32)))
+    score = np.bincount(doc, log[gram] * joined("weight", np.int32), minlength=len(texts[0]))
+    some = np.flatnonzero(score)
+    return pa.table({"doc_id": texts[0].take(pa.array(some)), "text_hash": texts[1].take(pa.array(some)), "score": score[some]})
+
+
 @frees_shuffles
-def score_documents(docs: DataFrame, backoff: float = BACKOFF, least_count: int = LEAST_COUNT, parts: int = PARTS) -> DataFrame:
+def score_documents(docs: DataFrame, backoff: float = BACKOFF, order: int = ORDER, parts: int = PARTS) -> DataFrame:
     """One row ``(doc_id, n_words, log_score)`` per document, with counts taken from all of ``docs``.
 
-    ``log_score`` is the summed natural log of the words' scores; divide it by ``n_words``
-    to compare texts.  Words are runs without ASCII white space, small and capital ASCII
-    letters alike.  The first word has no word before it and backs off.  A text that is
-    null or has no words has 0 for both.  Other columns are ignored; repeated rows count
-    each time and give repeated results.
+    ``order`` is the number of words in the longest n-grams, two at least.  ``log_score``
+    is the summed natural log of the words' scores; divide it by ``n_words`` to compare
+    texts.  Words are runs without ASCII white space, small and capital ASCII letters
+    alike.  A word with fewer than ``order - 1`` words before it backs off once for each
+    one missing.  A text that is null or has no words has 0 for both.  Other columns are
+    ignored; repeated rows count each time and give repeated results.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     checkpoint_root(docs.sparkSession)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    schema = "doc_id long, text_hash long, before array<long>, word array<long>, n array<long>"
-    words = (texts.mapInArrow(_grams(None, 1), schema).select("doc_id", "text_hash", F.explode(F.arrays_zip("word", "n")).alias("g"))
-             .select("doc_id", "text_hash", "g.word", "g.n"))
-    counts = words.groupBy("word").agg(F.sum("n").alias("count")).checkpoint()
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    alone = F.log(F.lit(backoff / total) * F.col("count"))
-    sums = [words.join(counts, "word").groupBy("doc_id", "text_hash").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * alone).alias("score")).checkpoint()]
-    for part in range(parts):
-        pairs = (texts.mapInArrow(_grams(part, parts), schema)
-                 .select("doc_id", "text_hash", F.explode(F.arrays_zip("before", "word", "n")).alias("g"))
-                 .select("doc_id", "text_hash", "g.before", "g.word", "g.n"))
-        table = (pairs.groupBy("before", "word").agg(F.sum("n").alias("pairs")).filter(F.col("pairs") >= least_count)
-                 .join(counts, "word").withColumn("alone", alone).drop("count")
-                 .join(counts.withColumnRenamed("word", "before"), "before")
-                 .select("before", "word", (F.log(F.col("pairs") / F.col("count")) - F.col("alone")).alias("gain")))
-        sums.append(pairs.join(table, ["before", "word"]).groupBy("doc_id", "text_hash").agg(
-            F.lit(0).cast("long").alias("n"), F.sum(F.col("n") * F.col("gain")).alias("score")).checkpoint())
-    all_sums = sums[0]
+    # The hash tells a missing doc_id from 0, which stands for it in the shares.
+    texts = docs.select("doc_id", F.xxhash64("text", F.isnull("doc_id")).alias("text_hash"), "text")
+    numbered = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(0).cast("long")))
+    keys = (texts.mapInArrow(_count_words, "doc_id long, text_hash long, n_words long")
+            .groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"), F.first("n_words").alias("n_words")).checkpoint())
+    total = keys.agg(F.sum(F.col("copies") * F.col("n_words"))).first()[0] or 1
+    shares = math.ceil(2 * total / parts / _SHARE_GRAMS)
+    sums = [numbered.mapInArrow(_deal(order, part, parts, shares), _SHARE).groupBy("share")
+            .applyInArrow(_score_share, "doc_id long, text_hash long, score double")
+            .groupBy("doc_id", "text_hash").agg(F.sum("score").alias("score")).checkpoint() for part in range(parts)]
+    scores = sums[0]
     for more in sums[1:]:
-        all_sums = all_sums.unionByName(more)
-    keys = texts.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
-    scores = all_sums.groupBy("doc_id", "text_hash").agg(F.sum("n").alias("n"), F.sum("score").alias("score"))
-    scores = scores.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "n", "score")
-    return (keys.join(scores, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+        scores = scores.unionByName(more)
+    scores = scores.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.sum("score").alias("score"))
+    short = F.least("n_words", F.lit(order - 1))
+    start = (short * order - short * (short + 1) / 2) * math.log(backoff) - math.log(total)
+    return (keys.join(scores, (F.coalesce("doc_id", F.lit(0)) == F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select("doc_id", F.coalesce((F.col("n") / F.col("copies")).cast("long"), F.lit(0)).alias("n_words"),
-                    F.coalesce(F.col("score") / F.col("copies"), F.lit(0.0)).alias("log_score")))
+            .select("doc_id", "n_words", F.when(F.col("n_words") > 0, start + F.coalesce(F.col("score") / F.col("copies"), F.lit(0.0)))
+                    .otherwise(0.0).alias("log_score")))
 
 
 def score_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-off score of every document under the word pairs of all documents."""
+    """Back-off score of every document under the word n-grams of all documents."""
     return score_documents(read_source(spark, data_dir, "documents"))
