@@ -105,6 +105,23 @@ class Lattice:
         order = np.lexsort((self.source, left))
         return _sweep(total, order, left[order], self.target, self.source, weight)
 
+    def log_backward(self, log_weight: np.ndarray) -> np.ndarray:
+        """Log of the summed weight of all paths from each node to its word's end, for words of any length."""
+        total = np.zeros(int(self.last[-1]) + 1 if len(self.last) else 0)
+        left = np.repeat(self.last, self.last - self.first + 1)[self.source] - self.source
+        order = np.lexsort((self.source, left))
+        source, target, log_weight = self.source[order], self.target[order], log_weight[order]
+        heads = np.flatnonzero(np.diff(source, prepend=-1))
+        ends = np.append(heads[1:], len(source))
+        level = np.flatnonzero(np.diff(left[order][heads], prepend=-1, append=-1))
+        for a, b in zip(level[:-1], level[1:]):
+            start, stop = heads[a], ends[b - 1]
+            value, first = total[target[start:stop]] + log_weight[start:stop], heads[a:b] - start
+            most = np.maximum.reduceat(value, first)
+            value = np.exp(value - np.repeat(most, ends[a:b] - heads[a:b]))
+            total[source[heads[a:b]]] = most + np.log(np.add.reduceat(value, first))
+        return total
+
 
 def _sweep(total, order, level, give, take, weight) -> np.ndarray:
     cuts = np.flatnonzero(np.diff(level, prepend=-1, append=-1))

@@ -27,13 +27,12 @@ from starline.llm.wordhash import chunks, mix
 from starline.sources.tables import read_source
 
 SAMPLES = 2
-# A run of characters without a space is cut every so many characters; no piece crosses a cut.
-LONGEST_WORD = 24
 _RANK_OFFSET = 10
 _LEAST_LOG = 745
 _CHUNK_BYTES = 4 << 20
-# A task remembers the lattices of about this many words, then begins anew.
+# A task remembers the lattices of about this many words and characters, then begins anew.
 _REMEMBERED_WORDS = 200_000
+_REMEMBERED_CHARACTERS = 3_000_000
 
 
 @dataclass
@@ -76,10 +75,6 @@ def _cut_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     start = space.copy()
     start[1:] &= ~space[:-1]
     start[np.concatenate([[0], ends[:-1]])] = True
-    character = np.cumsum((data & 0xC0) != 0x80)
-    word_start = np.flatnonzero(start)
-    inside = character - np.repeat(character[word_start], np.diff(word_start, append=len(data)))
-    start |= (inside % LONGEST_WORD == 0) & ((data & 0xC0) != 0x80)
     word_start = np.flatnonzero(start)
     offsets = pa.py_buffer(np.append(word_start, len(data)).astype(np.int32))
     words = pa.StringArray.from_buffers(len(word_start), offsets, pa.py_buffer(data)).dictionary_encode()
@@ -103,7 +98,8 @@ class _Choices:
     def number(self, words: pa.Array) -> np.ndarray:
         """The words' numbers here; words not seen before are added."""
         new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
-        if len(self.words) + len(new) > _REMEMBERED_WORDS:
+        characters = len(self.ends) + (pc.sum(pc.utf8_length(new)).as_py() or 0)
+        if len(self.words) + len(new) > _REMEMBERED_WORDS or characters > _REMEMBERED_CHARACTERS:
             self._forget()
             new = words
         if len(new):
@@ -115,11 +111,11 @@ class _Choices:
         lattice = build(self.pieces.table, *code_points(words.to_pylist()))
         ascii = np.flatnonzero((lattice.piece < 0) & (lattice.piece > -128))
         lattice.piece[ascii] = self.pieces.byte_ids[-lattice.piece[ascii]]
-        weight = self.pieces.weight[np.where(lattice.piece < 0, len(self.pieces.weight) - 1, lattice.piece)]
-        behind = lattice.backward(weight[:, None])[:, 0]
+        weight = np.log(self.pieces.weight)[np.where(lattice.piece < 0, len(self.pieces.weight) - 1, lattice.piece)]
+        behind = lattice.log_backward(weight)
         order = np.lexsort((lattice.target, lattice.source))
         source, target = lattice.source[order], lattice.target[order]
-        chance = weight[order] * behind[target] / behind[source]
+        chance = np.exp(weight[order] + behind[target] - behind[source])
         lo = np.searchsorted(source, np.arange(len(behind) + 1))
         chance[np.diff(lo)[source] == 1] = 1
         total = np.cumsum(chance)

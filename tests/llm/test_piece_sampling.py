@@ -40,6 +40,21 @@ def test_frequencies_follow_sampling_without_replacement():
     assert abs(weight.sum() / runs - 1) < 0.02
 
 
+def test_pieces_fit_anywhere_in_a_long_run():
+    pieces = sampling_pieces(["▁", "a", "b", "ab"])
+    space, a, b, ab = np.log(pieces.weight)
+    for pairs in (20, 3000):
+        part = pa.RecordBatch.from_pydict({"key": np.arange(50), "seed": np.arange(50), "text": ["ab" * pairs] * 50})
+        out = _encode_texts(_Choices(pieces), 1, part).to_pydict()
+        whole = np.zeros(pairs)
+        for ids, log_prob in zip(out["pieces"], out["log_prob"]):
+            n = Counter(ids)
+            want = n[1] * a + n[2] * b + n[3] * ab - pairs * np.logaddexp(ab, a + b)
+            assert np.isclose(log_prob, want)
+            whole += [i == 3 for i in ids if i in (1, 3)]
+        assert whole.min() > 25
+
+
 def test_round_trip_of_odd_texts(spark):
     texts = ["The house", " two  spaces ", "a\tb\nc", "ñandú 你好 😀 ▁ x", "", None, "a", "word " * 9000, "x" * 20000, "<s> <0x41>"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, sample int")
