@@ -36,7 +36,7 @@ TOP = 2000
 NO_LANGUAGE = "und"
 MOST_FILTER_BITS = 1 << 30
 _BUCKET = 1 << 15  # bits in one row of Spark's bitmap functions
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 3 << 20
 
 _STOP = re.compile(r"[.,;:!?\n-\r]")
 _KIND = np.zeros(256, np.uint8)
