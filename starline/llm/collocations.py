@@ -37,6 +37,8 @@ NO_LANGUAGE = "und"
 MOST_FILTER_BITS = 1 << 30
 _BUCKET = 1 << 15  # bits in one row of Spark's bitmap functions
 _SHARD_BYTES = 3 << 20
+_HELD_PHRASES = 1_000_000
+_PROBES = (0, 17, 34)  # where in a key the numbers of its filter bits begin
 
 _STOP = re.compile(r"[.,;:!?\n-\r]")
 _KIND = np.zeros(256, np.uint8)
@@ -156,18 +158,38 @@ def _hashed(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
+def _merged(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of a task's shards before they leave it, as far as memory allows."""
+    held: list[pa.RecordBatch] = []
+    while True:
+        more = next(counts, None)
+        if more is not None:
+            held.append(more)
+        if more is None or sum(map(len, held)) > _HELD_PHRASES:
+            if not held:
+                return
+            total = pa.Table.from_batches(held).group_by(["lang", "size", "phrase"]).aggregate([("n", "sum")]).rename_columns(held[0].schema.names)
+            held = total.combine_chunks().to_batches()
+            if more is None or len(total) > _HELD_PHRASES // 2:
+                yield from held
+                held = []
+
+
 def _count_phrases(longest: int, bits: np.ndarray):
     """A shard's phrases whose words and pairs pass the filter, and as an empty phrase its number of words."""
 
     def frequent(key: np.ndarray) -> np.ndarray:
-        place = key & np.uint64(len(bits) * 8 - 1)
-        return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        passed = np.ones(len(key), bool)
+        for shift in _PROBES:
+            place = (key >> np.uint64(shift)) & np.uint64(len(bits) * 8 - 1)
+            passed &= (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return passed
 
     def rows(lang: str, size: int, text: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), text, pa.array(n)],
                                           names=["lang", "size", "phrase", "n"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _shards(batches):
             sequence, words = word_sequence(texts)
             key = _word_keys(lang, words)
@@ -188,17 +210,17 @@ def _count_phrases(longest: int, bits: np.ndarray):
                 yield rows(lang, size, spelled, n[some])
                 kept, text = good, spelled
 
-    return run
+    return lambda batches: _merged(count(batches))
 
 
 def _filter_bits(keys: DataFrame) -> np.ndarray:
-    """A bit array, of a power of two in size, in which the bit of every key is set."""
+    """A bit array, of a power of two in size, in which the bits of every key are set: one for each probe."""
     bits = _BUCKET
-    wanted = 16 * keys.count()
+    wanted = 32 * keys.count()
     while bits < min(wanted, MOST_FILTER_BITS):
         bits *= 2
-    place = F.col("key").bitwiseAND(F.lit(bits - 1))
-    rows = (keys.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("bucket"))
+    places = F.array(*[F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(bits - 1)) for shift in _PROBES])
+    rows = (keys.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 15).alias("bucket"))
             .agg(F.expr("bitmap_construct_agg(place & 32767)").alias("bits")).collect())
     out = np.zeros(bits // 8, np.uint8)
     for bucket, some in rows:
