@@ -22,6 +22,7 @@ from starline.plans.dimensions import DIMENSIONS, DimensionSpec, build_dimension
 from starline.plans.facts import fact_rows
 from starline.plans.silver import build_silver
 from starline.schema import FACT_KEYS, FACT_SCHEMA, FACT_TABLE, MEASURES, SILVER_COLUMNS, SILVER_TABLE
+from starline.sources.parts import buckets_of, part_number, parts_of, select_parts
 from starline.sources.warehouse import Warehouse
 
 STAR_TABLES = tuple(d.table for d in DIMENSIONS) + (FACT_TABLE,)
@@ -110,9 +111,8 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
     fact_source = fact_rows(silver, dims, max_broadcast_rows, sizes)
     if FACT_TABLE not in done:
         if incremental:
-            target = _read_version(wh, versions.get(FACT_TABLE), FACT_SCHEMA)
-            results[FACT_TABLE] = merge_on_grain(target, fact_source, FACT_KEYS, MEASURES,
-                                                 max_broadcast_rows)
+            fact_source = fact_source.checkpoint(eager=True)
+            results[FACT_TABLE] = merge_facts(wh, versions.get(FACT_TABLE), fact_source, max_broadcast_rows)
         else:
             rebuilt_facts = silver.count()
             results[FACT_TABLE] = MergeResult(fact_source, 0, 0, rebuilt_facts)
@@ -137,13 +137,31 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
     if on_commit is not None and dim_tables:
         on_commit({t: step.paths[t] for t in dim_tables})
     if FACT_TABLE in results:
-        path = wh.stage(results[FACT_TABLE].table, FACT_TABLE)
+        facts, current = results[FACT_TABLE].table, versions.get(FACT_TABLE)
+        path = wh.stage_changed_parts(facts, current) if current else wh.stage(facts, FACT_TABLE)
         _publish(wh, FACT_TABLE, path, results[FACT_TABLE], step)
         if on_commit is not None:
             on_commit({FACT_TABLE: path})
     return step
 
 
+def merge_facts(wh: Warehouse, version: str | None, source: DataFrame,
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> MergeResult:
+    """Merge fact rows into a stored version of the fact table, reading only the parts they lie in.
+
+    The result's table holds those parts whole; its counts are those of the full table.
+    """
+    if version is None:
+        return merge_on_grain(_empty(wh.spark, FACT_SCHEMA), source, FACT_KEYS, MEASURES, max_broadcast_rows)
+    touched = [r[0] for r in source.select(part_number(buckets_of(version))).distinct().collect()]
+    target = _read_version(wh, select_parts(version, touched), FACT_SCHEMA)
+    result = merge_on_grain(target, source, FACT_KEYS, MEASURES, max_broadcast_rows)
+    untouched = select_parts(version, parts_of(version).keys() - set(touched))
+    if untouched is not None:
+        result.kept += wh.spark.read.parquet(untouched).count()
+    return result
+
+
 def _publish(wh: Warehouse, table: str, path: str, result: MergeResult,
              step: StepResult) -> None:
     wh.publish({table: path})

@@ -4,6 +4,10 @@ A table is never rewritten in place.  Each new version goes to a fresh folder;
 only once it is complete is the catalog entry pointed at it.  Readers therefore
 never see a partly written table, a job may read a table while it writes its
 next version, and a failed job leaves the current versions untouched.
+
+The fact table lies in parts (see :mod:`starline.sources.parts`).  A merge writes
+only those it changes, and the next version shares all others with the last.  Its
+catalog entry is a view, which is replaced as a whole.
 """
 
 from __future__ import annotations
@@ -15,6 +19,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starline.schema import FACT_TABLE
+from starline.sources.parts import buckets_of, replace_parts, write_parts
+
 
 def _plain(path: str) -> str:
     """A path without its scheme and repeated slashes, which the catalog may write differently."""
@@ -25,14 +32,18 @@ class Warehouse:
     """Silver and gold tables of one star under ``root``.
 
     ``silver`` and ``gold`` name the catalog namespaces the tables are
-    registered in; they are created when missing.
+    registered in; they are created when missing.  A fact table that is written anew
+    deals each span of dates out into ``fact_buckets`` parts; choose more where 32 days
+    of sales are too much to rewrite for a few late ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, silver: str = "silver", gold: str = "gold"):
+    def __init__(self, spark: SparkSession, root: str, silver: str = "silver", gold: str = "gold",
+                 fact_buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.silver_ns = silver
         self.gold_ns = gold
+        self.fact_buckets = fact_buckets
 
     @classmethod
     def for_run(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -66,30 +77,39 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def location(self, table: str, layer: str = "gold") -> str | None:
-        """Folder of the table's current version; None if it has none in this warehouse."""
+        """Path of the table's current version; None if it has none in this warehouse."""
         if not self.exists(table, layer):
             return None
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table, layer)}").collect()
         for r in rows:
-            if r[0] == "Location":
+            if r[0] in ("Location", "View Text"):
+                path = r[1].split("`")[1] if r[0] == "View Text" else r[1]
                 # The names may still point at the tables of another warehouse.
-                return r[1] if f"{_plain(self.root)}/" in _plain(r[1]) else None
+                return path if f"{_plain(self.root)}/" in _plain(path) else None
         return None
 
     # -- writing -----------------------------------------------------------
     def stage(self, df: DataFrame, table: str, layer: str = "gold") -> str:
         """Write ``df`` as a new, not yet visible version of ``table``."""
         path = self.new_version_path(table, layer)
+        if table == FACT_TABLE:
+            return write_parts(df, path, self.fact_buckets)
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def stage_changed_parts(self, facts: DataFrame, version: str) -> str:
+        """Write the changed parts of the fact table, given whole, and return ``version`` with them."""
+        return replace_parts(version, write_parts(facts, self.new_version_path(FACT_TABLE), buckets_of(version)))
+
     def publish(self, versions: Mapping[str, str], layer: str = "gold") -> None:
         """Point each table at its new version folder, creating the entry if missing."""
         self.ensure_namespaces()
         for table, path in versions.items():
             name = self.qualified(table, layer)
             escaped = path.replace("'", "\\'")
-            if self.spark.catalog.tableExists(name):
+            if table == FACT_TABLE:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+            elif self.spark.catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{escaped}'")
                 self.spark.sql(f"REFRESH TABLE {name}")
             else:
