@@ -112,7 +112,7 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
     if FACT_TABLE not in done:
         if incremental:
             fact_source = fact_source.checkpoint(eager=True)
-            results[FACT_TABLE] = merge_facts(wh, versions.get(FACT_TABLE), fact_source, max_broadcast_rows)
+            results[FACT_TABLE], changed_parts = merge_facts(wh, versions.get(FACT_TABLE), fact_source, max_broadcast_rows)
         else:
             rebuilt_facts = silver.count()
             results[FACT_TABLE] = MergeResult(fact_source, 0, 0, rebuilt_facts)
@@ -138,7 +138,7 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
         on_commit({t: step.paths[t] for t in dim_tables})
     if FACT_TABLE in results:
         facts, current = results[FACT_TABLE].table, versions.get(FACT_TABLE)
-        path = wh.stage_changed_parts(facts, current) if current else wh.stage(facts, FACT_TABLE)
+        path = wh.stage_changed_parts(facts, current, changed_parts) if current else wh.stage(facts, FACT_TABLE)
         _publish(wh, FACT_TABLE, path, results[FACT_TABLE], step)
         if on_commit is not None:
             on_commit({FACT_TABLE: path})
@@ -146,20 +146,21 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
 
 
 def merge_facts(wh: Warehouse, version: str | None, source: DataFrame,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> MergeResult:
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[MergeResult, list[int]]:
     """Merge fact rows into a stored version of the fact table, reading only the parts they lie in.
 
-    The result's table holds those parts whole; its counts are those of the full table.
+    The result's table holds those parts whole, and their numbers come with it; its counts
+    are those of the full table.  Without a version all parts are new.
     """
     if version is None:
-        return merge_on_grain(_empty(wh.spark, FACT_SCHEMA), source, FACT_KEYS, MEASURES, max_broadcast_rows)
+        return merge_on_grain(_empty(wh.spark, FACT_SCHEMA), source, FACT_KEYS, MEASURES, max_broadcast_rows), []
     touched = [r[0] for r in source.select(part_number(buckets_of(version))).distinct().collect()]
     target = _read_version(wh, select_parts(version, touched), FACT_SCHEMA)
     result = merge_on_grain(target, source, FACT_KEYS, MEASURES, max_broadcast_rows)
     untouched = select_parts(version, parts_of(version).keys() - set(touched))
     if untouched is not None:
         result.kept += wh.spark.read.parquet(untouched).count()
-    return result
+    return result, touched
 
 
 def _publish(wh: Warehouse, table: str, path: str, result: MergeResult,

@@ -11,7 +11,7 @@ It is named by one path pattern that lists them, which Spark reads like any othe
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,22 +57,23 @@ def select_parts(version: str, parts: Iterable[int]) -> str | None:
     return version_of(folder_of(version), folders) if folders else None
 
 
-def write_parts(facts: DataFrame, path: str, buckets: int) -> str:
-    """Write ``facts`` as the parts of a new version under ``path`` and return the version.
+def write_parts(facts: DataFrame, path: str, buckets: int) -> dict[int, str]:
+    """Write ``facts`` in parts under ``path`` and return the folder of each part that has any.
 
     Small parts are written by one task each; large ones are split over several.
     """
     path = f"{path}-b{buckets}"
-    table_path, name = path.rsplit("/", 1)
+    name = path.rsplit("/", 1)[1]
     facts.withColumn(_COLUMN, part_number(buckets)).hint("rebalance", _COLUMN).write.partitionBy(_COLUMN).parquet(path)
-    schema = f"{_COLUMN} long"
-    written = facts.sparkSession.read.schema(schema).parquet(path).distinct().collect()
-    if not written:
-        facts.limit(0).write.parquet(f"{path}/{_COLUMN}=0")
-        written = [(0,)]
-    return version_of(table_path, [f"{name}/{_COLUMN}={p}" for p, in written])
+    written = facts.sparkSession.read.schema(f"{_COLUMN} long").parquet(path).distinct().collect()
+    return {p: f"{name}/{_COLUMN}={p}" for p, in written}
 
 
-def replace_parts(version: str, newer: str) -> str:
-    """``version`` with the parts of ``newer`` in place of its own or added to them."""
-    return version_of(folder_of(version), (parts_of(version) | parts_of(newer)).values())
+def write_version(facts: DataFrame, path: str, buckets: int, others: Mapping[int, str] | None = None) -> str:
+    """Write ``facts`` under ``path`` and return the version that they make with the parts ``others``."""
+    folders = {**(others or {}), **write_parts(facts, path, buckets)}
+    table_path, name = path.rsplit("/", 1)
+    if not folders:
+        folders = {0: f"{name}-b{buckets}/{_COLUMN}=0"}
+        facts.limit(0).write.parquet(f"{table_path}/{folders[0]}")
+    return version_of(table_path, folders.values())

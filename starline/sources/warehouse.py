@@ -6,21 +6,22 @@ never see a partly written table, a job may read a table while it writes its
 next version, and a failed job leaves the current versions untouched.
 
 The fact table lies in parts (see :mod:`starline.sources.parts`).  A merge writes
-only those it changes, and the next version shares all others with the last.  Its
-catalog entry is a view, which is replaced as a whole.
+only those it changes, and the next version shares all others with the last.  Silver
+grows by a folder with every landing.  The catalog entries of these two are views, which
+are replaced as a whole.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starline.schema import FACT_TABLE
-from starline.sources.parts import buckets_of, replace_parts, write_parts
+from starline.schema import FACT_TABLE, SILVER_TABLE
+from starline.sources.parts import buckets_of, parts_of, write_version
 
 
 def _plain(path: str) -> str:
@@ -93,13 +94,14 @@ class Warehouse:
         """Write ``df`` as a new, not yet visible version of ``table``."""
         path = self.new_version_path(table, layer)
         if table == FACT_TABLE:
-            return write_parts(df, path, self.fact_buckets)
+            return write_version(df, path, self.fact_buckets)
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def stage_changed_parts(self, facts: DataFrame, version: str) -> str:
-        """Write the changed parts of the fact table, given whole, and return ``version`` with them."""
-        return replace_parts(version, write_parts(facts, self.new_version_path(FACT_TABLE), buckets_of(version)))
+    def stage_changed_parts(self, facts: DataFrame, version: str, changed: Iterable[int]) -> str:
+        """Write the ``changed`` parts of a fact table version, given whole, and return the next version."""
+        others = {part: folder for part, folder in parts_of(version).items() if part not in set(changed)}
+        return write_version(facts, self.new_version_path(FACT_TABLE), buckets_of(version), others)
 
     def publish(self, versions: Mapping[str, str], layer: str = "gold") -> None:
         """Point each table at its new version folder, creating the entry if missing."""
@@ -107,7 +109,7 @@ class Warehouse:
         for table, path in versions.items():
             name = self.qualified(table, layer)
             escaped = path.replace("'", "\\'")
-            if table == FACT_TABLE:
+            if table in (FACT_TABLE, SILVER_TABLE):
                 self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
             elif self.spark.catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{escaped}'")

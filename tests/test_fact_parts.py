@@ -47,7 +47,7 @@ def test_a_failed_write_changes_nothing(spark, tmp_root, monkeypatch):
     load_star_initial(wh, bronze_df(spark, [sale("BR1", 1, 1), sale("BR1", 50, 2)], 1, ts(1)))
     before, rows = wh.location(FACT_TABLE), rows_of(wh.read(FACT_TABLE))
 
-    def fail(facts, version):
+    def fail(*_):
         raise OSError("disk full")
 
     monkeypatch.setattr(wh, "stage_changed_parts", fail)
