@@ -23,9 +23,12 @@ from starline.operators.merge import MergeResult, upsert_scd1
 
 def latest_name_members(business_key: str, name: str) -> Callable[[DataFrame], DataFrame]:
     """One row per non-NULL business key, named by its row with the latest
-    ``ingested_at``; among rows tied on that time the greatest name, NULL lowest."""
+    ``ingested_at``; among rows tied on that time the greatest name, NULL lowest.
+
+    All rows of one name become a single row by hash aggregation; only these are sorted."""
     def members(rows: DataFrame) -> DataFrame:
         return (rows.filter(F.col(business_key).isNotNull())
+                .groupBy(business_key, name).agg(F.max("ingested_at").alias("ingested_at"))
                 .groupBy(business_key)
                 .agg(F.max(F.struct("ingested_at", name)).alias("_latest"))
                 .select(business_key, F.col(f"_latest.{name}").alias(name)))

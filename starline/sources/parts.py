@@ -23,11 +23,15 @@ _COLUMN = "_part"
 _FOLDER = re.compile(rf"[^/{{,]+/{_COLUMN}=(\d+)")
 
 
+def span_of(date_key: Column) -> Column:
+    """The number of the span of dates that a date key lies in, 0 for NULL."""
+    return F.ceil(F.coalesce(date_key, F.lit(0)) / DATES_PER_PART)
+
+
 def part_number(buckets: int) -> Column:
-    """The part of a fact; facts without a date key lie in the parts before the first date's."""
+    """The part of a fact, counted span by span."""
     *others, date = FACT_KEYS
-    span = F.ceil(F.coalesce(F.col(date), F.lit(0)) / DATES_PER_PART)
-    return (span * buckets + F.pmod(F.xxhash64(*others), F.lit(buckets))).cast("long")
+    return (span_of(F.col(date)) * buckets + F.pmod(F.xxhash64(*others), F.lit(buckets))).cast("long")
 
 
 def parts_of(version: str) -> dict[int, str]:
