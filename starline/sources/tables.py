@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -18,8 +19,14 @@ def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return scan_parquet(spark, source_path(data_dir, table))
 
 
-
-
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet folder at ``path``, or no rows as long as nothing is there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
