@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starline.operators.lookup import broadcast_if_bounded
 from starline.session import checkpoint_root
 from starline.sources.tables import read_source
 
@@ -108,6 +109,13 @@ def find_contamination_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a passage of an item."""
-    bad = find_contamination(docs, items).filter("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti")
+    """``docs`` without the documents that hold a passage of an item.
+
+    A row is judged by its own text, also if its ``doc_id`` is null or that of other rows;
+    rows without text stay.
+    """
+    named = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
+    bad = find_contamination(named, items).filter("contaminated").select(
+        F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.hash").alias("_hash")).distinct().checkpoint()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(broadcast_if_bounded(bad), same, "left_anti")

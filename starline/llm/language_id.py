@@ -83,7 +83,7 @@ def learn_languages(labelled: DataFrame, table: PieceTable, rows_per_language: i
     The rows are those with the lowest hashes of ``doc_id`` among all rows that
     have a text and a ``lang``, so the choice doesn't depend on their order.
     """
-    usable = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
+    usable = labelled.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     counts = labelled.filter("lang IS NOT NULL").groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     # The counts have one row for each language, as the models that every task receives.
@@ -115,8 +115,10 @@ class _WordScores:
         return self.scores[pc.index_in(words, value_set=self.words).to_numpy(zero_copy_only=False)]
 
 
-def _predict(table: PieceTable, languages: list[str], shares: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verdicts(table: PieceTable, languages: list[str], shares: np.ndarray):
+    """Rows of a task in parts, each with the predicted languages and their probabilities."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         scores = _WordScores(table, shares)
         for batch in batches:
             for start, stop in chunks(batch.column("text")):
@@ -130,13 +132,19 @@ def _predict(table: PieceTable, languages: list[str], shares: np.ndarray):
                 sure = 1 / np.exp(summed - summed.max(axis=1, keepdims=True)).sum(axis=1)
                 known = np.bincount(row, minlength=len(part)) > 0 if languages else np.zeros(len(part), bool)
                 names = np.where(known, np.array([*languages, UNKNOWN_LANGUAGE], dtype=object)[best], UNKNOWN_LANGUAGE)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(np.where(known, sure, 0.0))],
-                    names=["doc_id", "lang_pred", "score"])
+                yield part, names, np.where(known, sure, 0.0)
 
     return run
 
 
+def _learned(labelled: DataFrame, tokenizer_dir: str | None):
+    """The verdict function with the languages of ``labelled``."""
+    table = PieceTable({p: i for i, p in enumerate(letter_pieces(vocabulary(tokenizer_dir)))})
+    models = learn_languages(labelled, table)
+    languages = sorted(models)
+    return _verdicts(table, languages, np.array([models[x] for x in languages]).T if languages else np.zeros((0, 0)))
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """One row ``(doc_id, lang_pred, score)`` per document.
 
@@ -147,12 +155,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, tokenizer_dir: str
     no letter, and any text when nothing was learned, gives ``und`` with score 0.
     Other columns are ignored and repeated rows give repeated results.
     """
-    table = PieceTable({p: i for i, p in enumerate(letter_pieces(vocabulary(tokenizer_dir)))})
-    models = learn_languages(labelled, table)
-    languages = sorted(models)
-    shares = np.array([models[x] for x in languages]).T if languages else np.zeros((0, 0))
-    return docs.select("doc_id", "text").mapInArrow(
-        _predict(table, languages, shares), "doc_id long, lang_pred string, score double")
+    verdicts = _learned(labelled, tokenizer_dir)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, names, sure in verdicts(batches):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(sure)],
+                                             names=["doc_id", "lang_pred", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
 def is_held_out(doc_id: str = "doc_id"):
@@ -167,7 +177,16 @@ def identify_languages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text shows no language."""
-    found = identify_languages(docs, docs.filter(~is_held_out()))
-    return docs.join(found.filter(F.col("lang_pred") != UNKNOWN_LANGUAGE).select("doc_id").distinct(), "doc_id", "left_semi")
+def drop_unidentified(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` without the rows whose text shows no language, null and empty texts among them.
+
+    Each row is judged by its text alone and passed on as it is, so a null ``doc_id`` and
+    repeated rows stay.
+    """
+    verdicts = _learned(docs.filter(~is_held_out()), tokenizer_dir)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, names, _ in verdicts(batches):
+            yield part.filter(pa.array(names != UNKNOWN_LANGUAGE))
+
+    return docs.mapInArrow(run, docs.schema)

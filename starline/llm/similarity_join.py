@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starline.llm.components import connected_components
 from starline.llm.scratch import frees_shuffles
 from starline.llm.wordhash import chunks, mix, ngram_hashes, word_hashes
+from starline.operators.lookup import broadcast_if_bounded
 from starline.session import checkpoint_root, run_root
 from starline.sources.tables import read_source
 
@@ -250,6 +251,16 @@ def link_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat or nearly repeat one with a smaller ``doc_id``."""
-    first = (link_documents(docs).filter("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi")
+    """``docs`` without the documents that repeat or nearly repeat one with a smaller ``doc_id``.
+
+    Of rows with the same ``doc_id``, null included, and the same text one stays.  Rows
+    without a ``doc_id`` are compared in no other way.
+    """
+    others = F.min(F.col("component_id") < F.col("doc_id")).alias("others")
+    gone = link_documents(docs.filter("doc_id IS NOT NULL")).groupBy("doc_id").agg(others).filter("others").select("doc_id").checkpoint()
+    kept = docs.join(broadcast_if_bounded(gone), "doc_id", "left_anti").select(*docs.columns)
+    repeated = (docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("_id").checkpoint())
+    if repeated.isEmpty():
+        return kept
+    same, repeated = F.col("doc_id").eqNullSafe(F.col("_id")), broadcast_if_bounded(repeated)
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
