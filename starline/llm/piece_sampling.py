@@ -29,10 +29,10 @@ from starline.sources.tables import read_source
 SAMPLES = 2
 _RANK_OFFSET = 10
 _LEAST_LOG = 745
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 # A task remembers the lattices of about this many words and characters, then begins anew.
-_REMEMBERED_WORDS = 200_000
-_REMEMBERED_CHARACTERS = 3_000_000
+_REMEMBERED_WORDS = 100_000
+_REMEMBERED_CHARACTERS = 1_500_000
 
 
 @dataclass
