@@ -30,7 +30,7 @@ LONGEST_WORD = 24
 LONGEST_PIECE = 8
 _FLOOR = 1e-7
 # A task remembers the scores of about this many words, then begins anew.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 150_000
 
 
 def letter_pieces(pieces: list[str]) -> list[str]:
