@@ -30,7 +30,7 @@ from starline.sources.tables import read_source
 BACKOFF = 0.4
 ORDER = 3
 PARTS = 2
-_SHARE_GRAMS = 4_000_000
+_SHARE_GRAMS = 1_000_000
 _SHARE = "share long, doc_id array<long>, text_hash array<long>, gram binary, doc binary, n binary, weight binary"
 
 
