@@ -40,18 +40,20 @@ def _and(conds: Sequence[Column]) -> Column:
 
 def upsert_scd1(target: DataFrame, source: DataFrame, business_key: str, key: str,
                 attributes: Sequence[str],
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> MergeResult:
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                first_by: Sequence[str] = ()) -> MergeResult:
     """Type-1 upsert of a dimension on its business key.
 
     ``target`` holds ``key``, ``business_key`` and ``attributes`` with unique,
     non-NULL business keys; ``source`` one row per non-NULL business key.
     Matched members keep their surrogate key and take the source attributes,
     NULL included.  New members get keys after the target's largest, in
-    ascending business-key order.  Target-only members are unchanged.
+    ascending order of the source columns ``first_by``, then of the business key.
+    Target-only members are unchanged.
     """
     src = source.select(
         F.col(business_key).alias("_src_bk"),
-        *[F.col(a).alias(f"_src_{a}") for a in attributes],
+        *[F.col(a).alias(f"_src_{a}") for a in [*attributes, *first_by]],
         F.lit(True).alias("_src_hit"),
     ).checkpoint(eager=True)
     source_rows = src.count()
@@ -72,8 +74,8 @@ def upsert_scd1(target: DataFrame, source: DataFrame, business_key: str, key: st
         if updated <= max_broadcast_rows:
             matched = F.broadcast(matched)
         fresh = src.join(matched, F.col("_src_bk") == F.col("_old_bk"), "left_anti").select(
-            F.col("_src_bk").alias(business_key), *[F.col(f"_src_{a}").alias(a) for a in attributes])
-        keyed = assign_dense_keys(fresh, [business_key], key, base=top)
+            F.col("_src_bk").alias(business_key), *[F.col(f"_src_{a}").alias(a) for a in [*attributes, *first_by]])
+        keyed = assign_dense_keys(fresh, [*first_by, business_key], key, base=top)
         table = table.unionByName(keyed.select(key, business_key, *attributes))
     return MergeResult(table, target_rows - updated, updated, inserted)
 

@@ -1,9 +1,10 @@
 """Forecast of monthly units per branch from the gold star.
 
 Per branch, an ordinary least-squares trend is fitted to its monthly units and
-extended ``horizon`` months past the last month of the whole history.  The fit
-needs only five sums per branch (n, Σx, Σy, Σxy, Σx²), computed in one grouped
-aggregate, so no branch's history is ever gathered in one place.
+extended ``horizon`` months past the last month of the whole history.  Months without
+sales, from a branch's first month on, count as 0 units.  The fit needs only five sums
+per branch (n, Σx, Σy, Σxy, Σx²), computed in one grouped aggregate, so no branch's
+history is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -36,9 +37,12 @@ def forecast_monthly_units(monthly: DataFrame, horizon: int = 3) -> DataFrame:
             [], "Branch_ID string, month date, forecast_units double, history_months bigint")
     x = F.months_between(F.col("month"), F.lit(last_month)).cast("double")
     y = F.col("units").cast("double")
-    fit = monthly.groupBy("Branch_ID").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"))
+    # Months without sales add nothing to Σy and Σxy; the other sums follow from the first
+    # month alone, since x runs from 1 - n to 0.
+    n = F.col("n")
+    fit = (monthly.groupBy("Branch_ID")
+           .agg((1 - F.min(x)).cast("long").alias("n"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
+           .withColumn("sx", -n * (n - 1) / 2).withColumn("sxx", n * (n - 1) * (2 * n - 1) / 6))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
         .otherwise(F.lit(0.0))

@@ -51,7 +51,7 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _read_version(wh: Warehouse, path: str | None, schema: T.StructType) -> DataFrame:
+def read_version(wh: Warehouse, path: str | None, schema: T.StructType) -> DataFrame:
     if path is None:
         return _empty(wh.spark, schema)
     return wh.spark.read.parquet(path).select(*[f.name for f in schema.fields])
@@ -90,7 +90,7 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
 
     def compute(spec: DimensionSpec) -> MergeResult:
         if incremental:
-            target = _read_version(wh, versions.get(spec.table), spec.schema)
+            target = read_version(wh, versions.get(spec.table), spec.schema)
             return upsert_dimension(target, silver, spec, max_broadcast_rows)
         table = build_dimension(silver, spec)
         return MergeResult(table, 0, 0, table.count())
@@ -101,7 +101,7 @@ def load_star(wh: Warehouse, batch_rows: DataFrame, incremental: bool = True,
         computed = dict(zip([s.table for s in pending], pool.map(compute, pending)))
     for spec in DIMENSIONS:
         if spec.table in done:
-            dims[spec.name] = _read_version(wh, done[spec.table], spec.schema)
+            dims[spec.name] = read_version(wh, done[spec.table], spec.schema)
             continue
         result = computed[spec.table]
         results[spec.table] = result
@@ -155,7 +155,7 @@ def merge_facts(wh: Warehouse, version: str | None, source: DataFrame,
     if version is None:
         return merge_on_grain(_empty(wh.spark, FACT_SCHEMA), source, FACT_KEYS, MEASURES, max_broadcast_rows), []
     touched = [r[0] for r in source.select(part_number(buckets_of(version))).distinct().collect()]
-    target = _read_version(wh, select_parts(version, touched), FACT_SCHEMA)
+    target = read_version(wh, select_parts(version, touched), FACT_SCHEMA)
     result = merge_on_grain(target, source, FACT_KEYS, MEASURES, max_broadcast_rows)
     untouched = select_parts(version, parts_of(version).keys() - set(touched))
     if untouched is not None:

@@ -48,20 +48,20 @@ def stream_units_by_year_branch_query(spark: SparkSession, data_dir: str) -> Dat
     root = run_root(spark, "stream-units")
     _finish(jobs.stream_units_by_year_branch(_bronze_stream(spark, data_dir), f"{root}/out",
                                              f"{root}/_chk"))
-    return spark.read.parquet(f"{root}/out").select("Year", "BranchName", "Total_Units")
+    return jobs.read_report(spark, f"{root}/out").select("Year", "BranchName", "Total_Units")
 
 
 def stream_hourly_ingest_volume_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "stream-hourly")
     _finish(jobs.stream_hourly_ingest_volume(_bronze_stream(spark, data_dir), f"{root}/out",
                                              f"{root}/_chk"))
-    return spark.read.parquet(f"{root}/out").select("window_start", "sales_rows", "revenue")
+    return jobs.read_report(spark, f"{root}/out").select("window_start", "sales_rows", "revenue")
 
 
 def stream_late_sales_watermark_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "stream-late")
     _finish(jobs.stream_late_sales(_bronze_stream(spark, data_dir), f"{root}/out", f"{root}/_chk"))
-    return spark.read.parquet(f"{root}/out").select("sale_date", "revenue", "sales_rows")
+    return jobs.read_report(spark, f"{root}/out").select("sale_date", "revenue", "sales_rows")
 
 
 def stream_ingest_landing_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_daily_revenue_has_the_newest_days_and_drops_late_sales(spark, tmp_root,
             bronze_df(spark, rows, 1, ts(1)).coalesce(1).write.mode("append").parquet(f"{tmp_root}/bronze")
             stream = jobs.read_bronze_stream(spark, f"{tmp_root}/bronze")
             jobs.stream_late_sales(stream, f"{tmp_root}/out", f"{tmp_root}/chk").awaitTermination()
-        got = rows_of(spark.read.parquet(f"{tmp_root}/out").selectExpr("string(sale_date)", "revenue", "sales_rows"))
+        got = rows_of(jobs.read_report(spark, f"{tmp_root}/out").selectExpr("string(sale_date)", "revenue", "sales_rows"))
         assert got == [("2021-04-30", 1, 1), ("2021-06-30", 10, 2)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -107,3 +107,37 @@ def test_product_names_leave_keys_and_other_tables(spark, tmp_root):
     once = rows_of(add_product_names(wh, rows))
     assert once == rows_of(add_product_names(wh, rows)) == [(1, "Kia-M1", rows_of(spark.read.parquet(before["dim_model"]))[0][2], "KIA ")]
     assert {t for t, path in current_versions(wh).items() if path != before[t]} == {"dim_model"}
+
+
+def test_second_stream_on_one_star_loses_no_sale(spark, tmp_root):
+    wh = Warehouse.for_run(spark, f"{tmp_root}/star")
+    for name, rows in [("a", [sale("BR1", "One", 10)]), ("b", [sale("BR2", "Two", 20)])]:
+        bronze_df(spark, rows, 1, ts(1)).write.parquet(f"{tmp_root}/{name}")
+        stream = jobs.read_bronze_stream(spark, f"{tmp_root}/{name}")
+        jobs.stream_apply_batches(stream, wh, f"{tmp_root}/chk-{name}").awaitTermination()
+    assert rows_of(wh.read(FACT_TABLE).select("Revenue")) == [(10,), (20,)]
+
+
+def test_stopped_write_leaves_the_last_report(spark, tmp_root, monkeypatch):
+    def run():
+        stream = jobs.read_bronze_stream(spark, f"{tmp_root}/bronze")
+        jobs.stream_late_sales(stream, f"{tmp_root}/out", f"{tmp_root}/chk").awaitTermination()
+
+    def report():
+        return rows_of(jobs.read_report(spark, f"{tmp_root}/out").selectExpr("string(sale_date)", "revenue"))
+
+    bronze_df(spark, [sale("B", "b", 1, day=1)], 1, ts(1)).write.parquet(f"{tmp_root}/bronze")
+    run()
+    bronze_df(spark, [sale("B", "b", 2, day=2)], 2, ts(2)).write.mode("append").parquet(f"{tmp_root}/bronze")
+    record = CommitLog.record
+
+    def fail(*args, **kwargs):
+        raise OSError("lost the connection")
+
+    monkeypatch.setattr(CommitLog, "record", fail)
+    with pytest.raises(Exception, match="lost the connection"):
+        run()
+    assert report() == [("2021-04-01", 1)]
+    monkeypatch.setattr(CommitLog, "record", record)
+    run()
+    assert report() == [("2021-04-01", 1), ("2021-04-02", 2)]
