@@ -9,8 +9,13 @@ rules on the others; a URL's own rule outranks its group.
 
 from __future__ import annotations
 
+from html import unescape
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starline.llm.components import connected_components
 from starline.sources.tables import read_source
@@ -35,13 +40,28 @@ def address(url: Column) -> Column:
     return F.regexp_extract(url, r"(?s)^[^#]*", 0)
 
 
+def link_target(page: str, target: str) -> str | None:
+    """The URL that a link on a page leads to; None if it isn't valid."""
+    try:
+        return urljoin(page, unescape(target))
+    except ValueError:
+        return None
+
+
+@F.pandas_udf(StringType())
+def _link_targets(page: pd.Series, target: pd.Series) -> pd.Series:
+    return pd.Series(map(link_target, page, target), dtype=object)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Edges ``(left, right)`` from each page's address to its canonical and its refresh address."""
+    """Edges ``(left, right)`` from each page's address to its canonical and its refresh address.
+
+    Targets may hold character references and may be relative to the page.
+    """
     targets = F.array(F.regexp_extract("html", _LINK, 1), F.regexp_extract("html", _REFRESH, 1))
     found = pages.filter(F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|refresh")).select("url", F.explode(targets).alias("to"))
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    absolute = F.when(F.col("to").contains("://"), F.col("to")).when(F.col("to").startswith("/"), F.concat(site, "to"))
-    return found.select(address(F.col("url")).alias("left"), address(absolute).alias("right")).filter("right IS NOT NULL")
+    return (found.filter("to != ''").select(address(F.col("url")).alias("left"), address(_link_targets("url", "to")).alias("right"))
+            .filter("right IS NOT NULL"))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -29,3 +29,25 @@ def test_rules_and_aliases(spark):
     assert got[11] == got[12] == got[13] == ("", "", None, "allow")
     assert got[14][3] == "block"
     assert judge_urls(docs.limit(0), rules, page_links(docs.limit(0))).count() == 0
+
+
+def test_relative_and_encoded_link_targets(spark):
+    links = {
+        "page2.html": "http://a.com/x/page2.html", "../up": "http://a.com/up", "/root?a=1&amp;b=2": "http://a.com/root?a=1&b=2",
+        "//bad.net/p": "http://bad.net/p", "https:&#47;&#47;b.net/": "https://b.net/", "?q": "http://a.com/x/y?q",
+    }
+    page = "http://a.com/x/y"
+    rows = [(i, page, f'<link rel="canonical" href="{target}">') for i, target in enumerate(links)]
+    rows += [(90, page, '<link rel="canonical" href="http://[bad">'), (91, page, '<link rel="canonical" href="">')]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert sorted(map(tuple, page_links(docs).collect())) == sorted((page, to) for to in links.values())
+    rules = spark.createDataFrame(RULES, "decision string, rule_host string, rule_path string")
+    only = docs.filter("page_id = 3")
+    assert [r.verdict for r in judge_urls(only, rules, page_links(only)).collect()] == ["block"]
+
+
+def test_longer_host_wins_between_equally_long_rules_and_long_urls_pass(spark):
+    rules = spark.createDataFrame([("block", "a.com", "/bb"), ("allow", "x.a.com", "/")], "decision string, rule_host string, rule_path string")
+    docs = spark.createDataFrame([(1, "http://x.a.com/bb", None), (2, "http://a.com/bb" + "c" * 200_000, None)], "page_id long, url string, html string")
+    got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(docs, rules, page_links(docs)).collect()}
+    assert got == {1: ("x.a.com/", "allow"), 2: ("a.com/bb", "block")}
