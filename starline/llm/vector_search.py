@@ -156,22 +156,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, share:
     and equal ones are ranked by ``vec_id``.  The codebooks are fitted on at most about
     ``fit_rows`` vectors, those with the lowest hashes; every vector is indexed.  A query
     ranks at least the ``share`` of all vectors.  Vectors that are
-    null, zero or hold null or non-finite components take no part, nor do vectors of
-    another length than the smallest id's.  Repeated rows count once.
+    null, zero or hold null or non-finite components take no part.  Only vectors of one
+    length have an inner product, so each length has an index of its own.  Repeated rows
+    count once.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
-    schema = "query_id long, rank int, vec_id long, score double"
-    table = usable_vectors(vectors)
-    size = table.agg(F.min_by(F.size("embedding"), "vec_id"), F.count(F.lit(1))).first()
-    if not size[1]:
-        return spark.createDataFrame([], schema)
-    right_size = F.size("embedding") == size[0]
+    table, asked = usable_vectors(vectors), usable_vectors(queries)
+    length = F.size("embedding")
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for size, rows in sorted(table.groupBy(length).count().collect()):
+        found = found.unionByName(_nearest_of_length(table.filter(length == size), asked.filter(length == size), rows, k, share, centroids, fit_rows))
+    return found
+
+
+def _nearest_of_length(table: DataFrame, asked: DataFrame, rows: int, k: int, share: float, centroids: int, fit_rows: int) -> DataFrame:
+    spark = table.sparkSession
     # Of equal vectors only the k + 1 smallest ids can be among any query's k nearest.
     order = Window.partitionBy("embedding").orderBy("vec_id")
-    table = (table.filter(right_size).distinct().withColumn("copy", F.row_number().over(order)).filter(F.col("copy") <= k + 1)
+    table = (table.distinct().withColumn("copy", F.row_number().over(order)).filter(F.col("copy") <= k + 1)
              .drop("copy").checkpoint())
-    sampled = min(1.0, fit_rows / size[1])
+    sampled = min(1.0, fit_rows / rows)
     sample = table.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) <= int(sampled * (1 << 30))).orderBy("vec_id").limit(2 * fit_rows)
     points = np.array([r[0] for r in sample.select("embedding").collect()] or [table.select("embedding").first()[0]])
     books = tuple(_codebook(half, centroids) for half in _halves(points))
@@ -183,10 +188,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, share:
     before = np.cumsum(counts) - counts
     shelved = placed.mapInArrow(_shelve(before, counts), "vec_id long, embedding array<double>, cell int, shelf int")
     # Equal query vectors are searched for once.
-    asked = usable_vectors(queries).filter(right_size).distinct()
+    asked = asked.distinct()
     classes = asked.groupBy("embedding").agg(F.min("vec_id").alias("query")).checkpoint()
     blocks = max(1, -(-classes.count() // QUERY_BLOCK_ROWS))
-    routed = classes.select("query", "embedding").repartition("query").mapInArrow(
+    # Few bytes but much work: without a number these rows would end up in one task.
+    tasks = max(blocks, spark.sparkContext.defaultParallelism)
+    routed = classes.select("query", "embedding").repartition(tasks, "query").mapInArrow(
         _route(books, before, counts, max(k + 1, int(np.ceil(share * counts.sum())))),
         "query long, embedding array<double>, least double, shelves array<int>")
     visits = routed.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int")).withColumn("shelf", F.explode("shelves")).drop("shelves")

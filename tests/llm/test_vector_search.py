@@ -49,3 +49,18 @@ def test_ties_copies_and_odd_vectors(spark):
         assert r.rank == len(got[r.query_id])
     assert got == want
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_vectors_of_each_length_are_searched_apart(spark):
+    rng = np.random.default_rng(3)
+    rows = {i: [float(x) for x in rng.integers(1, 9, (4, 3, 1)[min(i, 2)] if i < 3 else 4)] for i in range(1, 40)}
+    rows[50], rows[51] = [2.0, 1.0, 1.0], [5.0]
+    table = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest(table, table, share=1.0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    want = {}
+    for size in {len(v) for v in rows.values()}:
+        same = {i: v for i, v in rows.items() if len(v) == size}
+        want |= brute(np.array(list(same)), np.array(list(same.values())), list(same))
+    assert got == {q: near for q, near in want.items() if near}
