@@ -19,16 +19,19 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 _PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 _NOISE_TAGS = frozenset("nav footer aside form head dialog menu".split())
-# Words in class, id or role that mark what surrounds an article.
+# Words in the names of classes, ids and roles that mark what surrounds an article.
 _NOISE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo
     cookie cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo
     promoted related respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
+# Names like has-sidebar or comments-open say what a page has, not what the element is.
+_STATE = re.compile(r"(?:has|is|no|with|without)[-_]|.*[-_](?:open|closed|enabled|disabled|on|off)$")
 
 
 @dataclass
 class Node:
     tag: str
     noise: bool = False
+    named: bool = False  # noise only by the name of this element or one above it
     article: bool = False
     text: str = ""  # for text nodes, which have the tag ''
     prose: bool = False  # text nodes: stands in a heading, paragraph or quotation
@@ -37,13 +40,19 @@ class Node:
     children: list["Node"] = field(default_factory=list)
 
 
-def _role_words(rest: str) -> list[str]:
-    words = " ".join(m[2].strip("\"'") for m in _ATTRIBUTE.finditer(rest)) if "=" in rest else ""
-    return re.split(r"[^a-z0-9]+", words.lower()) if words else []
+def _names(rest: str) -> list[str]:
+    return " ".join(m[2].strip("\"'") for m in _ATTRIBUTE.finditer(rest)).lower().split() if "=" in rest else []
 
 
-def _is_noise(tag: str, words: list[str], in_article: bool) -> bool:
-    return tag in _NOISE_TAGS or tag == "header" and not in_article or not _NOISE_WORDS.isdisjoint(words)
+def _words(names: list[str]) -> list[str]:
+    return re.split(r"[^a-z0-9]+", " ".join(names)) if names else []
+
+
+def _named_noise(tag: str, names: list[str]) -> bool:
+    """Whether an element's names mark it as noise; an article must bear such a word as a whole name."""
+    if tag in ("html", "body", "main"):
+        return False
+    return not _NOISE_WORDS.isdisjoint(names if tag == "article" else _words([n for n in names if not _STATE.match(n)]))
 
 
 def _places(above: tuple[int, int], tag: str, words: list[str]) -> tuple[int, int]:
@@ -62,7 +71,7 @@ def parse(page: str | None) -> Node:
         text = " ".join(html.unescape("".join(run)).split())
         if text:
             top = stack[-1]
-            top.children.append(Node("", top.noise, top.article, text, top.tag in _PROSE, linked, top.places))
+            top.children.append(Node("", top.noise, top.named, top.article, text, top.tag in _PROSE, linked, top.places))
         run.clear()
         linked = 0
 
@@ -92,8 +101,14 @@ def parse(page: str | None) -> Node:
             stack.pop()
         above = stack[-1]
         article = above.article or tag in ("article", "main")
-        words = _role_words(token["rest"] or "")
-        node = Node(tag, above.noise or _is_noise(tag, words, above.article), article, places=_places(above.places, tag, words))
+        names = _names(token["rest"] or "")
+        if tag == "h1" and above.article and above.named:
+            # The headline of an article: whatever the elements around it are called, they hold the article.
+            for n in stack:
+                n.noise, n.named = n.noise and not n.named, False
+        by_tag = tag in _NOISE_TAGS or tag == "header" and not above.article or above.noise and not above.named
+        named = not by_tag and (above.named or _named_noise(tag, names))
+        node = Node(tag, by_tag or named, named, article, places=_places(above.places, tag, _words(names)))
         above.children.append(node)
         stack.append(node)
     run.append(page[at:])

@@ -23,8 +23,10 @@ from starline.session import checkpoint_root
 from starline.sources.tables import read_source
 
 LEAST_PAGES = 3
-# A text of some length that so many pages repeat word for word is template, however many pages do without it.
-MANY_PAGES = 10
+# Outside headings and paragraphs a text of some length is template, though most pages do without it, if this share of a host's pages has it.
+REPEATED_SHARE = 0.05
+# A heading or paragraph of an article is template only if at least this share of a host's pages has it.
+PROSE_SHARE = 0.2
 LONG_TEXT_WORDS = 6
 # Pages are near copies if so many of their smallest word hashes agree.
 SKETCH = 16
@@ -64,7 +66,7 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.column("html").to_pylist():
             blocks = [n for n in texts(parse(page)) if not n.noise]
             place, key = (x.ravel() for x in block_keys(blocks))
-            lengthy = np.repeat(np.array([n.text.count(" ") + 1 >= LONG_TEXT_WORDS for n in blocks], dtype=bool), 2)
+            lengthy = np.repeat(np.array([not (n.article and n.prose) and n.text.count(" ") + 1 >= LONG_TEXT_WORDS for n in blocks], dtype=bool), 2)
             prose = np.repeat(np.array([n.article and n.prose for n in blocks], dtype=bool), 2)
             key, which = np.unique(key, return_index=True)
             every, first = np.unique(place, return_index=True)
@@ -89,20 +91,23 @@ def _originals(marks: DataFrame) -> DataFrame:
 def learn_templates(pages: DataFrame) -> DataFrame:
     """Rows ``(site, template)`` from all of ``pages (site, page, html)``: keys of the texts that are template.
 
-    Template is what most pages with its place have in common, or many pages if it is
-    long.  Near copies would make an article's own headings and paragraphs look
-    constant, so for these they count as one page.
+    Template is what most pages with its place have in common; of an article's headings
+    and paragraphs only what a fifth of the host's pages has.  A text of six words or
+    more that stands in no heading or paragraph of an article is also template if one in
+    twenty of the host's pages has it.  Near copies would make an article's own headings and paragraphs look constant, so for
+    these they count as one page.
     """
     marks = pages.mapInArrow(_marks, _MARKS).dropDuplicates(["site", "page"]).checkpoint()
     counts = (marks.join(_originals(marks), ["site", "page"], "left")
               .select("site", "page", "original", F.explode(F.arrays_zip("place", "key", "lengthy", "prose")).alias("m"))
               .withColumn("of", F.when(F.col("m.prose"), F.coalesce("original", "page")).otherwise(F.col("page")))
-              .groupBy("site", "m.place", "m.key", "m.lengthy").agg(F.count_distinct("of").alias("n"), F.count(F.lit(1)).alias("pages"))
+              .groupBy("site", "m.place", "m.key", "m.lengthy", "m.prose").agg(F.count_distinct("of").alias("n"), F.count(F.lit(1)).alias("pages"))
               .filter(F.col("n") >= LEAST_PAGES))
     everywhere = F.max(F.when(F.col("key") == 0, F.col("n"))).over(Window.partitionBy("site", "place"))
+    pages_of_site = F.max(F.when(F.col("key") == 0, F.col("pages"))).over(Window.partitionBy("site"))
     # A few copies always go unrecognised; they must not make a much copied text template.
-    return (counts.withColumn("everywhere", everywhere).filter((F.col("key") != 0) & (10 * F.col("n") >= F.col("pages")))
-            .filter((2 * F.col("n") > F.col("everywhere")) | F.col("lengthy") & (F.col("n") >= MANY_PAGES))
+    return (counts.withColumn("everywhere", everywhere).withColumn("site_pages", pages_of_site).filter((F.col("key") != 0) & (10 * F.col("n") >= F.col("pages")))
+            .filter((2 * F.col("n") > F.col("everywhere")) & (~F.col("prose") | (F.col("n") >= PROSE_SHARE * F.col("site_pages"))) | F.col("lengthy") & (F.col("n") >= REPEATED_SHARE * F.col("site_pages")))
             .groupBy("site").agg(F.collect_set("key").alias("template")))
 
 
@@ -119,10 +124,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """One row ``(page_id, url, text, n_chars)`` per page.
 
     A template is learned from all distinct pages of a host, three at least, and taken
-    out of every page of the host, its articles included.  Character references are
-    decoded, white space in a block becomes one space, and blocks are joined in page
-    order by one space.  A null or empty page has an empty text, a page without a host
-    no template.  Other columns are ignored; repeated rows give repeated results.
+    out of every page of the host, its articles included: a notice that most articles
+    repeat word for word goes, a heading or paragraph that fewer share stays.  Character
+    references are decoded, white space in a block becomes one space, and blocks are
+    joined in page order by one space.  A null or empty page has an empty text, a page
+    without a host no template.  Other columns are ignored; repeated rows give repeated
+    results.
     """
     checkpoint_root(pages.sparkSession)
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))

@@ -71,3 +71,30 @@ def test_tree_matching_aligns_in_order():
     a = parse("<div><p>same</p><p>old</p></div>")
     b = parse("<div><h2>new</h2><p>same</p><p>young</p></div>")
     assert {(x.text, y.text) for x, y in match_trees(a, b)} == {("same", "same"), ("old", "young")}
+
+
+def test_names_of_elements_around_the_article_hide_nothing(spark):
+    text = "<h1>Head</h1><p>Body text"
+    comments = "<ol class='comment-list'><li><article class='comment'><p>First!</p></article></li></ol>"
+    rows = [
+        f"<body class='post has-sidebar'><div class='sidebar-left'>Side</div><article>{text}</article></body>",
+        f"<body><article class='post comments-open'>{text}</p></article>{comments}</body>",
+        f"<div class='layout sidebar'><div class='menu'>Menu</div><main><div>{text}</div></main></div><div class='ad-box'>Buy</div>",
+        f"<div class='page no-menu'><article>{text}</article></div><div id='main-footer'>Foot</div>",
+        f"<div class='banner'><h1>Site</h1></div><article>{text}</article><aside><article><h1>Other</h1></article></aside>",
+    ]
+    docs = spark.createDataFrame([(i, None, r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    assert [r.text for r in extract_text(docs).orderBy("page_id").collect()] == ["Head Body text"] * len(rows)
+
+
+def test_sentence_that_some_articles_share_stays(spark):
+    rng = random.Random(3)
+    shared = "Seven words that a few articles share"
+    rows, want = [], {}
+    for i in range(120):
+        own = [words(rng, 5), *([shared] if i % 10 == 0 else []), words(rng, 25)]
+        tag = "h2" if i % 20 == 0 else "p"
+        rows.append((i, f"http://a.example/{i}", "<article>" + "".join(f"<{tag}>{p}</{tag}>" for p in own) + "</article>"))
+        want[i] = " ".join(own)
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == want
