@@ -254,3 +254,37 @@ SELECT date_trunc('hour', ingested_at) AS window_start, count(*) AS sales_rows,
        CAST(sum(Revenue) AS BIGINT) AS revenue
 FROM bronze_car_sales GROUP BY 1
 """
+
+
+def dealer_cohort_retention(bronze: DataFrame) -> DataFrame:
+    """Dealers by the quarter of their first sale, and the share of them that sells in each later quarter.
+
+    Rows without a dealer or a real sale date don't count.  Quarters in which no dealer of a
+    cohort sells have no row.
+    """
+    quarter = F.trunc(sale_date("Year", "Month", "Day"), "quarter").alias("quarter")
+    selling = bronze.select("Dealer_ID", quarter).filter("Dealer_ID IS NOT NULL AND quarter IS NOT NULL").distinct()
+    first = F.min("quarter").over(Window.partitionBy("Dealer_ID"))
+    since = (F.months_between("quarter", "cohort") / 3).cast("int")
+    active = (selling.withColumn("cohort", first).groupBy("cohort", since.alias("quarters_since"))
+              .agg(F.count(F.lit(1)).alias("active_dealers")))
+    # In its first quarter every dealer of a cohort sells.
+    dealers = F.max(F.when(F.col("quarters_since") == 0, F.col("active_dealers"))).over(Window.partitionBy("cohort"))
+    return (active.withColumn("dealers", dealers)
+            .select("cohort", "quarters_since", "dealers", "active_dealers",
+                    (F.col("active_dealers") / F.col("dealers")).alias("retention")))
+
+
+def dealer_cohort_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dealer_cohort_retention(read_source(spark, data_dir, "bronze_car_sales"))
+
+
+DEALER_COHORT_RETENTION_SQL = f"""
+WITH s AS (SELECT Dealer_ID, date_trunc('quarter', {SALE_DATE_SQL})::DATE AS q FROM bronze_car_sales
+           WHERE Dealer_ID IS NOT NULL AND {SALE_DATE_SQL} IS NOT NULL),
+c AS (SELECT Dealer_ID, min(q) AS cohort FROM s GROUP BY Dealer_ID),
+n AS (SELECT cohort, count(*) AS dealers FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('quarter', cohort, q) AS INTEGER) AS quarters_since, any_value(dealers) AS dealers,
+       count(DISTINCT Dealer_ID) AS active_dealers, count(DISTINCT Dealer_ID) / any_value(dealers) AS retention
+FROM s JOIN c USING (Dealer_ID) JOIN n USING (cohort) GROUP BY cohort, q
+"""

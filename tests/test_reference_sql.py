@@ -19,6 +19,7 @@ CASES = [
     (reports.revenue_rollup_year_month_query, reports.REVENUE_ROLLUP_YEAR_MONTH_SQL),
     (reports.category_revenue_share_query, reports.CATEGORY_REVENUE_SHARE_SQL),
     (reports.rev_per_unit_by_category_query, reports.REV_PER_UNIT_BY_CATEGORY_SQL),
+    (reports.dealer_cohort_retention_query, reports.DEALER_COHORT_RETENTION_SQL),
     (quality.exact_duplicate_rows_query, quality.EXACT_DUPLICATE_ROWS_SQL),
     (quality.duplicate_sale_grains_query, quality.DUPLICATE_SALE_GRAINS_SQL),
     (quality.conflicting_member_names_query, quality.CONFLICTING_MEMBER_NAMES_SQL),
@@ -48,7 +49,7 @@ CASES = [
 ]
 
 
-ODD_CASES = CASES[:27]
+ODD_CASES = CASES[:28]
 
 
 @pytest.fixture(scope="module")
