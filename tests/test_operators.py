@@ -63,3 +63,13 @@ def test_differing_new_rows_are_all_inserted(spark):
     source = spark.createDataFrame([(11, 1, 11.0, 2, 2), (12, 1, 12.0, 2, 2)], SCHEMA)
     result = merge_on_grain(target, source, ["k1", "k2"], ["Revenue", "Units_Sold", "RevPerUnit"])
     assert result.table.filter(F.col("k1") == 2).count() == 2
+
+
+def test_upsert_of_few_members_takes_no_pass_of_its_own(spark):
+    target = spark.createDataFrame([(3, "A", "a")], "key long, bk string, name string")
+    source = spark.createDataFrame([("C", "c"), ("B", "b"), ("A", "z")], "bk string, name string")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = len(jobs(None))
+    result = upsert_scd1(target, source, "bk", "key", ["name"], max_source_rows=3)
+    assert len(jobs(None)) == before
+    assert rows_of(result.table) == [(3, "A", "z"), (4, "B", "b"), (5, "C", "c")]
