@@ -2,9 +2,10 @@
 uninterrupted one, and keys stay dense."""
 
 import pytest
-from helpers import rows_of
+from helpers import bronze_df, rows_of, ts
 from pyspark.sql import functions as F
 
+from starline.plans.batches import split_batches
 from starline.plans.history import replay_history
 from starline.plans.star import STAR_TABLES
 from starline.sources.tables import read_source
@@ -53,3 +54,11 @@ def test_replayed_keys_are_dense(spark, small_dir, tmp_root):
         stats = dim.agg(F.count(F.lit(1)), F.count_distinct(key), F.min(key), F.max(key)).first()
         seen = bronze.agg(F.count_distinct(bk)).first()[0]
         assert (stats[0], stats[1], stats[2], stats[3]) == (seen, seen, 1, seen)
+
+
+def test_each_batch_lies_in_a_folder_of_its_own(spark, tmp_root):
+    sale = ("B1", "D1", "Kia-M1", 5, 1, None, 1, 4, 2021, "One", "Dealer", "Kia")
+    first, second = bronze_df(spark, [sale, sale], 1, ts(1)), bronze_df(spark, [sale], 2, ts(2))
+    rows = split_batches(first.union(second), f"{tmp_root}/batches")
+    assert rows_of(rows(1)) == rows_of(first) and rows_of(rows(2)) == rows_of(second)
+    assert all("=2/" in f for f in rows(2).inputFiles()) and rows(None).count() == 0
