@@ -25,8 +25,12 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- repeated rows -------------------------------------------------------------
 
 def exact_duplicate_rows(bronze: DataFrame) -> DataFrame:
-    """Rows delivered more than once, identical in all 14 columns, with their count."""
-    return (bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows delivered more than once, identical in all 14 columns, with their count.
+
+    Hardly any row repeats, so grouping before the shuffle would only fill each task's
+    memory with the rows of its files.
+    """
+    return (bronze.repartition(*BRONZE_COLUMNS).groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 

@@ -2,7 +2,7 @@
 
 from starline.plans.reports import units_by_year_branch_query
 from starline.plans.star_jobs import load_dim_branch_query
-from starline.plans.quality import member_name_history_query
+from starline.plans.quality import exact_duplicate_rows_query, member_name_history_query
 
 
 def _plan(df, capsys):
@@ -24,3 +24,9 @@ def test_filters_reach_the_scan(spark, small_dir, capsys):
 def test_dimension_plan_has_no_python(spark, small_dir, capsys):
     plan = _plan(load_dim_branch_query(spark, small_dir), capsys)
     assert "EvalPython" not in plan
+
+
+def test_duplicates_are_grouped_after_the_shuffle_only(spark, small_dir, capsys):
+    exact_duplicate_rows_query(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
