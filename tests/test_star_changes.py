@@ -6,7 +6,7 @@ from helpers import bronze_df, rows_of, ts
 from starline.operators.merge import upsert_columns
 from starline.plans.dimensions import DIMENSION_BY_NAME
 from starline.plans.history import CommitLog
-from starline.plans.star import current_versions, load_star, load_star_initial
+from starline.plans.star import STAR_TABLES, current_versions, load_star, load_star_initial
 from starline.plans.star_jobs import add_product_names, upsert_one_dimension
 from starline.schema import FACT_TABLE
 from starline.sources.warehouse import Warehouse
@@ -141,3 +141,11 @@ def test_stopped_write_leaves_the_last_report(spark, tmp_root, monkeypatch):
     monkeypatch.setattr(CommitLog, "record", record)
     run()
     assert report() == [("2021-04-01", 1), ("2021-04-02", 2)]
+
+
+def test_counting_changes_can_be_left_out(spark, tmp_root):
+    wh = Warehouse.for_run(spark, tmp_root)
+    load_star(wh, bronze_df(spark, [sale("BR1", "One", 5)], 1, ts(1)), count_changes=False)
+    step = load_star(wh, bronze_df(spark, [sale("BR1", "One", 7), sale("BR2", "Two", 1)], 2, ts(2)), count_changes=False)
+    assert step.changes == {} and set(step.paths) == set(STAR_TABLES)
+    assert rows_of(wh.read(FACT_TABLE).select("Revenue")) == [(1,), (7,)]
