@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from starline.operators.lookup import broadcast_if_bounded
 from starline.operators.merge import ConflictingMatchError, upsert_scd1
-from starline.plans.backfill import GRAIN, count_sales, latest_members, number_batches, spread_sales
+from starline.plans.backfill import keyed_sales, latest_members, number_batches, settle_sales, spread_sales
 from starline.plans.batches import ordered_batch_ids
 from starline.plans.dimensions import DIMENSIONS
-from starline.plans.facts import fact_rows
 from starline.plans.history import CommitLog
 from starline.plans.star import STAR_TABLES, merge_facts, read_version
 from starline.plans.star_sql import REPLAY_SALES_BATCHES_SQL
-from starline.schema import FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA, FACT_TABLE, MEASURES
+from starline.schema import FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA, FACT_TABLE
 from starline.session import run_root
 from starline.sources.tables import read_source
 from starline.sources.warehouse import Warehouse
@@ -48,8 +47,7 @@ def catch_up_star(wh: Warehouse, bronze: DataFrame) -> list[int]:
     if not waiting:
         return []
 
-    rows = number_batches(bronze.filter(F.col("batch_id").isin(waiting))).checkpoint()
-    sales, grains = count_sales(rows)
+    rows = number_batches(bronze.filter(F.col("batch_id").isin(waiting)))
     paths, dims = {}, {}
     for spec in DIMENSIONS:
         merged = upsert_scd1(read_version(wh, versions[spec.table], spec.schema), latest_members(rows, spec), spec.business_key,
@@ -57,19 +55,18 @@ def catch_up_star(wh: Warehouse, bronze: DataFrame) -> list[int]:
         paths[spec.table] = wh.stage(merged.table.select(*spec.columns), spec.table)
         dims[spec.name] = wh.spark.read.parquet(paths[spec.table])
 
+    sales = settle_sales(keyed_sales(rows, dims), FACT_KEYS)
     current = versions[FACT_TABLE]
     # A batch may only bring new sales with several figures.  Where later batches settled
     # on one of them, the merge below can't see that any more.
-    mixed = grains.filter("_mixed IS NOT NULL AND _last > _first").select(*[F.col(f"_{c}").alias(c) for c in GRAIN])
-    mixed = mixed.select(*GRAIN, *[F.lit(None).cast(FACT_SCHEMA[m].dataType).alias(m) for m in MEASURES])
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in FACT_KEYS]
-    marked = fact_rows(mixed, dims).select(*[F.col(k).alias(f"_{k}") for k in FACT_KEYS])
+    marked = sales.filter("_settled").select(*[F.col(k).alias(f"_{k}") for k in FACT_KEYS])
     stored = read_version(wh, current, FACT_SCHEMA)
     conflict = stored.join(broadcast_if_bounded(marked), same, "left_semi").first()
     if conflict is not None:
         raise ConflictingMatchError(f"rows of one batch with different measures match existing fact {tuple(conflict)}")
 
-    source = fact_rows(spread_sales(sales, grains), dims).checkpoint()
+    source = spread_sales(sales, FACT_KEYS)
     merged, changed = merge_facts(wh, current, source)
     paths[FACT_TABLE] = wh.stage_changed_parts(merged.table, current, changed) if current else wh.stage(merged.table, FACT_TABLE)
     wh.publish(paths)

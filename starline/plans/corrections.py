@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starline.operators.lookup import broadcast_if_bounded
 from starline.operators.merge import upsert_columns
-from starline.plans.backfill import GRAIN, backfill_star, history_sales, latest_members, number_batches
+from starline.plans.backfill import GRAIN, backfill_star, latest_members, number_batches, settle_sales, spread_sales
 from starline.plans.batches import ordered_batch_ids
 from starline.plans.dimensions import DIMENSIONS, MODEL
 from starline.plans.facts import fact_rows
@@ -48,8 +48,8 @@ def withdraw_batch(wh: Warehouse, bronze: DataFrame, batch_id: int) -> dict[str,
     dims = {d.name: wh.read(d.table).select(*d.columns) for d in DIMENSIONS}
 
     grains = _renamed(gone.select(*GRAIN).distinct(), GRAIN, "_w_")
-    sales = history_sales(others.join(broadcast_if_bounded(grains), _same(GRAIN, "_w_"), "left_semi"))
-    restored = fact_rows(sales, dims).checkpoint()
+    sales = settle_sales(others.join(broadcast_if_bounded(grains), _same(GRAIN, "_w_"), "left_semi"), GRAIN)
+    restored = fact_rows(spread_sales(sales, GRAIN), dims).checkpoint()
     keys = fact_rows(build_silver(gone), dims).select(*FACT_KEYS).distinct().checkpoint()
 
     version = wh.location(FACT_TABLE)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starline.plans.backfill import GRAIN, batch_order, count_sales, number_batches
+from starline.plans.backfill import GRAIN, batch_order, count_sales, latest_first, number_batches, raise_conflict, whole_history
 from starline.plans.star_sql import LANDING_SEQ
 from starline.sources.tables import read_source
 
@@ -21,26 +18,29 @@ def restatements_by_batch(bronze: DataFrame) -> DataFrame:
     sale before it, and one pass over the batches of each sale replaces the history of
     merges.  Raises where such a merge would fail.
     """
-    sales, grains = count_sales(number_batches(bronze))
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GRAIN])
-    state = [*GRAIN, "seq", "Revenue", "Units_Sold", "_rows"]
-    added = sales.join(grains, same & (F.col("seq") == F.col("_first"))).select(*state)
-
-    by = Window.partitionBy(*GRAIN).orderBy("seq")
-    steps = (sales.groupBy(*GRAIN, "seq").agg(F.sum("_rows").alias("rows"), F.max(F.struct("Revenue", "Units_Sold")).alias("new"))
-             .withColumn("before", F.lag("seq").over(by)).withColumn("facts", F.first("rows").over(by)).filter("before IS NOT NULL"))
-    restated = steps.select(*GRAIN, "seq", "new.Revenue", "new.Units_Sold", F.col("facts").alias("_rows"))
-    next_steps = steps.select(*[F.col(c).alias(f"_{c}") for c in GRAIN], F.col("seq").alias("_seq"), "before", "new")
-    matched = added.unionByName(restated).join(next_steps, same & (F.col("seq") == F.col("before")))
+    order = batch_order(bronze)
+    # The batch that next carries the grain of a sale takes its facts over.
+    later = latest_first(GRAIN).rangeBetween(Window.unboundedPreceding, -1)
+    first = F.col("seq") == F.col("_first")
+    sales = (count_sales(number_batches(bronze, order), GRAIN)
+             .withColumn("next", F.last(F.struct("seq", "Revenue", "Units_Sold")).over(later))
+             .withColumn("facts", F.when(first, F.col("_rows")).otherwise(F.sum(F.when(first, F.col("_rows"))).over(whole_history(GRAIN)))))
 
-    differs = ~F.struct("Revenue", "Units_Sold").eqNullSafe(F.col("new"))
-    changes = matched.groupBy(F.col("_seq").alias("seq")).agg(
-        F.sum("_rows").alias("matched_rows"), F.sum(F.when(differs, F.col("_rows"))).alias("changed_rows"),
-        F.sum(F.col("Revenue") * F.col("_rows")).alias("revenue_before"), F.sum(F.col("new.Revenue") * F.col("_rows")).alias("revenue_after"))
-    news = added.groupBy("seq").agg(F.sum("_rows").alias("new_rows"), F.sum(F.col("Revenue") * F.col("_rows")).alias("new_revenue"))
+    before, after = F.col("Revenue") * F.col("facts"), F.col("next.Revenue") * F.col("facts")
+    differs = ~F.struct("Revenue", "Units_Sold").eqNullSafe(F.struct("next.Revenue", "next.Units_Sold"))
+    added = {"new_rows": F.col("facts"), "new_revenue": before}
+    matched = {"matched_rows": F.col("facts"), "changed_rows": F.when(differs, F.col("facts")), "revenue_before": before, "revenue_after": after}
     figures = ["new_rows", "matched_rows", "changed_rows", "new_revenue", "revenue_before", "revenue_after"]
-    return (batch_order(bronze).join(news, "seq", "left").join(changes, "seq", "left")
-            .select("batch_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in figures]))
+
+    def change(seq: str, values: dict[str, Column]) -> Column:
+        return F.struct(F.col(seq).alias("seq"), *[values.get(c, F.lit(None)).cast("long").alias(c) for c in figures])
+
+    changes = F.array_compact(F.array(F.when(first, change("seq", added)), F.when(F.col("next").isNotNull(), change("next.seq", matched))))
+    totals = (sales.select(F.when(F.col("_conflict"), F.struct(*GRAIN)).alias("conflict"), F.explode_outer(changes).alias("change"))
+              .groupBy("change.seq").agg(F.max("conflict").alias("conflict"), *[F.sum(f"change.{c}").alias(c) for c in figures]).checkpoint())
+    conflict = totals.filter("conflict IS NOT NULL").first()
+    raise_conflict(conflict and conflict["conflict"])
+    return order.join(totals, "seq", "left").select("batch_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in figures])
 
 
 def restatements_by_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
