@@ -37,6 +37,12 @@ def test_restated_revenue(spark):
         (6, 0, 5, 5, 0, 38, 8), (7, 0, 3, 0, 0, 36, 36), (8, 2, 3, 2, 2, 22, 36), (9, 4, 0, 0, 27, 0, 0)]
 
 
+def test_restated_revenue_needs_no_join_of_sales(spark):
+    report = restatements.restatements_by_batch(history(spark, [sale("BR1", "a", 10)], [sale("BR1", "a", 12)]))
+    # The one join left adds the batches to their totals.
+    assert report._jdf.queryExecution().analyzed().toString().count("Join") == 1
+
+
 @pytest.mark.parametrize("buckets", [1, 3])
 def test_stored_summary_equals_a_recount(spark, tmp_root, buckets):
     wh = Warehouse.for_run(spark, tmp_root)
