@@ -4,10 +4,13 @@ uninterrupted one, and keys stay dense."""
 import pytest
 from helpers import bronze_df, rows_of, ts
 from pyspark.sql import functions as F
+from test_backfill import history, sale
+from test_catch_up import LOADED, WAITING
 
+from starline.operators.merge import ConflictingMatchError
 from starline.plans.batches import split_batches
-from starline.plans.history import replay_history
-from starline.plans.star import STAR_TABLES
+from starline.plans.history import CommitLog, replay_history
+from starline.plans.star import STAR_TABLES, current_versions, load_star
 from starline.sources.tables import read_source
 from starline.sources.warehouse import Warehouse
 
@@ -62,3 +65,41 @@ def test_each_batch_lies_in_a_folder_of_its_own(spark, tmp_root):
     rows = split_batches(first.union(second), f"{tmp_root}/batches")
     assert rows_of(rows(1)) == rows_of(first) and rows_of(rows(2)) == rows_of(second)
     assert all("=2/" in f for f in rows(2).inputFiles()) and rows(None).count() == 0
+
+
+def _few_tasks(spark, batches):
+    return history(spark, batches).coalesce(1)
+
+
+def test_every_batch_leaves_the_tables_that_its_load_leaves(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr("starline.plans.history.STEPS_AT_ONCE", 2)
+    batches = [*LOADED, *WAITING]
+    one, all_at_once = (Warehouse.for_run(spark, f"{tmp_root}/{name}") for name in ("one", "all"))
+    replay_history(all_at_once, _few_tasks(spark, batches))
+    written = {}
+    for step, _, table, path in CommitLog(all_at_once).entries():
+        written.setdefault(step, {})[table] = path
+    assert len(written) == len(batches)
+    for step, batch in enumerate(batches):
+        paths = load_star(one, _few_tasks(spark, [batch]), incremental=step > 0).paths
+        assert _tables(spark, written[step]) == _tables(spark, paths), step
+
+
+def test_more_batches_take_few_more_jobs(spark, tmp_root):
+    def jobs(batches):
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        replay_history(Warehouse.for_run(spark, f"{tmp_root}/{len(batches)}"), _few_tasks(spark, batches))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+
+    batches = [*LOADED, *WAITING]
+    assert jobs(batches) - jobs(batches[:2]) <= 10 * len(batches[2:])
+
+
+def test_conflict_keeps_the_batches_before_it(spark, tmp_root):
+    wh = Warehouse.for_run(spark, tmp_root)
+    mixed = (9, 3, [sale("BR5", "Five", 8), sale("BR5", "Five", 9)])
+    with pytest.raises(ConflictingMatchError):
+        replay_history(wh, _few_tasks(spark, [*LOADED, mixed, *WAITING[1:]]))
+    assert {step for step, *_ in CommitLog(wh).entries()} == {0, 1}
+    loaded = replay_history(Warehouse.for_run(spark, f"{tmp_root}/loaded"), _few_tasks(spark, LOADED))
+    assert _tables(spark, current_versions(wh)) == _tables(spark, loaded)
