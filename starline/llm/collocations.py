@@ -87,12 +87,12 @@ def word_sequence(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     edge = np.flatnonzero(np.diff(kind == 0, prepend=False))
     starts, ends = edge[0::2], edge[1::2]
     if not len(starts):
-        return np.zeros(1, np.int64), pa.array([], pa.string())
+        return np.zeros(1, np.int32), pa.array([], pa.string())
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])).dictionary_encode()
     piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
     place = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
-    sequence = np.zeros(place[-1] + 2, np.int64)
+    sequence = np.zeros(place[-1] + 2, np.int32)
     sequence[place] = words.indices.to_numpy() + 1
     return sequence, words.dictionary
 
@@ -105,11 +105,11 @@ def transform(sequence: np.ndarray, depth: int) -> np.ndarray:
         step = min(known, depth - known)
         ahead = np.zeros_like(rank)
         ahead[:-step] = rank[step:]
-        both = rank * (rank.max() + 1) + ahead
+        both = rank * np.int64(int(rank.max()) + 1) + ahead
         order = np.argsort(both)
         both = both[order]
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.diff(both, prepend=both[0]) != 0)
+        rank = np.empty_like(ahead)
+        rank[order] = np.cumsum(np.diff(both, prepend=both[0]) != 0, dtype=np.int32)
         known += step
     return sequence[order - 1]
 
@@ -121,17 +121,17 @@ def phrases(before: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.nda
     phrase without its last number, both by their place among those one shorter, and the
     number of occurrences.  Phrases over a 0 are among them.
     """
-    follow = np.argsort(before, kind="stable")
+    follow = np.argsort(before, kind="stable").astype(np.int32)
     first = before[follow]
     begins = np.diff(first, prepend=-1) != 0
-    group = np.zeros(len(before), np.int64)
+    group = np.zeros(len(before), np.int32)
     for _ in range(depth):
         rest = group[follow]
         starts = np.flatnonzero(begins | (np.diff(rest, prepend=-1) != 0))
         yield first[starts], rest[starts], group[starts], np.diff(starts, append=len(before))
-        group = np.zeros(len(before), np.int64)
+        group = np.zeros(len(before), np.int32)
         group[starts[1:]] = 1
-        group = np.cumsum(group)
+        np.cumsum(group, out=group)
 
 
 def _word_keys(lang: str, words: pa.Array) -> np.ndarray:
@@ -168,7 +168,9 @@ def _merged(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if more is None or sum(map(len, held)) > _HELD_PHRASES:
             if not held:
                 return
-            total = pa.Table.from_batches(held).group_by(["lang", "size", "phrase"]).aggregate([("n", "sum")]).rename_columns(held[0].schema.names)
+            # Each thread would hold its own table of the phrases it met.
+            total = (pa.Table.from_batches(held).group_by(["lang", "size", "phrase"], use_threads=False)
+                     .aggregate([("n", "sum")]).rename_columns(held[0].schema.names))
             held = total.combine_chunks().to_batches()
             if more is None or len(total) > _HELD_PHRASES // 2:
                 yield from held

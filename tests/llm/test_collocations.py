@@ -1,6 +1,9 @@
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +76,24 @@ def test_long_texts_are_cut_between_pieces(spark, monkeypatch):
     assert counts == direct
 
 
+def test_merging_counts_holds_each_phrase_once():
+    """Peak of Arrow's memory in a process of its own, as it is counted for the whole process."""
+    code = """
+import numpy as np, pyarrow as pa
+from starline.llm.collocations import _merged
+def counts():
+    for shard in range(6):
+        phrase = pa.array([f"made up phrase {i}" for i in range(150_000)])
+        yield pa.RecordBatch.from_arrays([pa.repeat("en", 150_000), pa.array(np.full(150_000, 3, np.int32)), phrase,
+                                          pa.array(np.ones(150_000, np.int64))], names=["lang", "size", "phrase", "n"])
+pa.set_cpu_count(8)
+assert sum(len(b) for b in _merged(counts())) == 150_000
+print(pa.default_memory_pool().max_memory() >> 20)
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=Path(__file__).parents[2])
+    assert int(done.stdout) < 90
+
+
 def test_scores_beyond_64_bits(spark):
     big = 9_000_000_000_000
     counts = spark.createDataFrame([("en", 0, "", big), ("en", 1, "a", big // 3), ("en", 1, "b", big // 7), ("en", 2, "a b", big // 9)],
