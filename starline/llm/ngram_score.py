@@ -8,17 +8,22 @@ logs of all words then add up to the logs of the two longest orders' counts: eac
 longest n-gram's, less those of the n-grams before a word.  Shorter orders matter for
 texts that are shorter still.
 
-Every order's counts are dealt out by hash, each share with the documents that hold its
-n-grams.  The shares are taken up in parts, so that only one part of them exists at a time.
+Every order's counts are dealt out by hash, each share with the places of its n-grams in
+pieces of the corpus.  A share answers each piece with one row for all its texts, so the
+rows don't multiply with texts and shares.  The shares are taken up in parts, so that only
+one part of them exists at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +36,9 @@ BACKOFF = 0.4
 ORDER = 3
 PARTS = 2
 _SHARE_GRAMS = 1_000_000
-_SHARE = "share long, doc_id array<long>, text_hash array<long>, gram binary, doc binary, n binary, weight binary"
+_MOST_TEXTS = 1 << 16
+_PIECE = "piece long, rows int, doc_id array<long>, text_hash array<long>, doc binary"
+_SHARE = "share long, piece long, rows int, doc_id array<long>, text_hash array<long>, gram binary, doc binary, n binary, weight binary"
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,57 +68,88 @@ def _weighted(words: np.ndarray, at: np.ndarray, size: int, order: int) -> tuple
     return ngram_hashes(words, size)[inside], doc, weight
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces of limited size, with few enough texts to number them in 16 bits."""
+    for batch in batches:
+        for first in range(0, len(batch), _MOST_TEXTS):
+            some = batch.slice(first, _MOST_TEXTS)
+            for start, stop in chunks(some.column("text")):
+                yield some.slice(start, stop - start)
+
+
 def _deal(order: int, part: int, parts: int, shares: int):
-    """The n-grams of one part, a row for each share and some texts."""
+    """The n-grams of one part, a row for each share and piece.
+
+    The first row of a piece has the keys of its texts, and all have the number of its rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in chunks(batch.column("text")):
-                piece = batch.slice(start, stop - start)
-                ids, hashes = (piece.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_hash"))
-                words, at = word_hashes(piece.column("text"))
-                found = []
-                for size in range(1, order + 1):
-                    gram, doc, weight = _weighted(words, at, size, order)
-                    mine = np.flatnonzero(gram % np.uint64(parts) == part)
-                    gram, doc, weight = gram[mine], doc[mine], weight[mine]
-                    if size < order - 1:
-                        doc = np.where(weight == 0, 0, doc)  # only counted, for whichever text
-                    _, first, same = np.unique(gram + mix(doc), return_index=True, return_inverse=True)
-                    found.append((gram[first], doc[first], np.bincount(same, minlength=len(first)),
-                                  np.bincount(same, weight, minlength=len(first))))
-                gram, doc, n, weight = (np.concatenate(x) for x in zip(*found))
-                share = (gram // np.uint64(parts) % np.uint64(shares)).astype(np.int64)
-                by = np.lexsort((doc, share))
-                gram, doc, n, weight, share = gram[by], doc[by], n[by].astype(np.int32), weight[by].astype(np.int32), share[by]
-                cuts = np.flatnonzero(np.diff(share, prepend=-1, append=-1)) if len(share) else []
-                rows = []
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    own, which = np.unique(doc[a:b], return_inverse=True)
-                    rows.append((int(share[a]), ids[own], hashes[own], gram[a:b].tobytes(), which.astype(np.int32).tobytes(),
-                                 n[a:b].tobytes(), weight[a:b].tobytes()))
-                kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 4)
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                                 names=["share", "doc_id", "text_hash", "gram", "doc", "n", "weight"])
+        task = TaskContext.get().partitionId()
+        for number, piece in enumerate(_pieces(batches)):
+            ids, hashes = (piece.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_hash"))
+            words, at = word_hashes(piece.column("text"))
+            found = []
+            for size in range(1, order + 1):
+                gram, doc, weight = _weighted(words, at, size, order)
+                mine = np.flatnonzero(gram % np.uint64(parts) == part)
+                gram, doc, weight = gram[mine], doc[mine], weight[mine]
+                if size < order - 1:
+                    doc = np.where(weight == 0, 0, doc)  # only counted, for whichever text
+                _, first, same = np.unique(gram + mix(doc), return_index=True, return_inverse=True)
+                found.append((gram[first], doc[first], np.bincount(same, minlength=len(first)),
+                              np.bincount(same, weight, minlength=len(first)), np.full(len(first), size)))
+            gram, doc, n, weight, size = (np.concatenate(x) for x in zip(*found))
+            if not len(gram):
+                continue
+            share = (gram // np.uint64(parts) % np.uint64(shares)).astype(np.int64)
+            by = np.lexsort((doc, size, share))  # n-grams of one size mostly have the same weight, which packs well
+            gram, share = gram[by], share[by]
+            doc, n, weight = doc[by].astype(np.uint16), n[by].astype(np.int32), weight[by].astype(np.int32)
+            cuts = np.flatnonzero(np.diff(share, prepend=-1, append=-1))
+            # If a lost task runs again on rows in another order, its pieces must not pass for the old ones.
+            key = int.from_bytes(blake2b(ids.tobytes() + hashes.tobytes() + b"%d %d" % (task, number), digest_size=8).digest(), signed=True)
+            some = len(cuts) - 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array(share[cuts[:-1]]), pa.array(np.full(some, key)), pa.array(np.full(some, some, np.int32)),
+                *[pa.array([x] + [None] * (some - 1), pa.list_(pa.int64())) for x in (ids, hashes)],
+                *[_packed(x, cuts) for x in (gram, doc, n, weight)],
+            ], names=["share", "piece", "rows", "doc_id", "text_hash", "gram", "doc", "n", "weight"])
 
     return run
 
 
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The values between each two cuts as one binary value."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in column])
+
+
 def _score_share(rows: pa.Table) -> pa.Table:
     """What one share's n-grams add to the scores of the texts that hold them."""
+    lengths = pc.binary_length(rows.column("doc")).to_numpy().astype(np.int64) // 2
+    doc = _unpacked(rows.column("doc"), np.uint16).astype(np.int64)
+    texts = np.maximum.reduceat(doc, np.cumsum(lengths) - lengths) + 1
+    begins = np.concatenate([[0], np.cumsum(texts)])
+    _, gram = np.unique(_unpacked(rows.column("gram"), np.uint64), return_inverse=True)
+    log = np.log(np.bincount(gram, _unpacked(rows.column("n"), np.int32)))
+    score = np.bincount(doc + np.repeat(begins[:-1], lengths), log[gram] * _unpacked(rows.column("weight"), np.int32), minlength=begins[-1])
+    some = np.flatnonzero(score)
+    cuts = np.searchsorted(some, begins)
+    doc = (some - np.repeat(begins[:-1], np.diff(cuts))).astype(np.uint16)
+    return (rows.select(["piece", "rows", "doc_id", "text_hash"])
+            .append_column("doc", _packed(doc, cuts)).append_column("score", _packed(score[some], cuts)))
 
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in rows.column(name)])
 
-    texts = rows.column("doc_id").combine_chunks().flatten(), rows.column("text_hash").combine_chunks().flatten()
-    sizes = [len(x) for x in rows.column("doc_id")]
-    lengths = [x.as_buffer().size // 4 for x in rows.column("doc")]
-    doc = joined("doc", np.int32) + np.repeat(np.cumsum([0, *sizes[:-1]]), lengths)
-    _, gram = np.unique(joined("gram", np.uint64), return_inverse=True)
-    log = np.log(np.bincount(gram, joined("n", np.int32)))
-    score = np.bincount(doc, log[gram] * joined("weight", np.int32), minlength=len(texts[0]))
-    some = np.flatnonzero(score)
-    return pa.table({"doc_id": texts[0].take(pa.array(some)), "text_hash": texts[1].take(pa.array(some)), "score": score[some]})
+def _score_piece(rows: pa.Table) -> pa.Table:
+    """The scores of one piece's texts, added up over the shares."""
+    if len(rows) != rows.column("rows")[0].as_py():
+        raise RuntimeError("the documents came in another order when a lost task ran again; store them before scoring")
+    texts = [rows.column(c).drop_null().combine_chunks().flatten() for c in ("doc_id", "text_hash")]
+    score = np.bincount(_unpacked(rows.column("doc"), np.uint16), _unpacked(rows.column("score"), np.float64), minlength=len(texts[0]))
+    return pa.table({"doc_id": texts[0], "text_hash": texts[1], "score": score.astype(np.float64)})
 
 
 @frees_shuffles
@@ -136,8 +174,8 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF, order: int = ORDE
     total = keys.agg(F.sum(F.col("copies") * F.col("n_words"))).first()[0] or 1
     shares = math.ceil(2 * total / parts / _SHARE_GRAMS)
     sums = [numbered.mapInArrow(_deal(order, part, parts, shares), _SHARE).groupBy("share")
-            .applyInArrow(_score_share, "doc_id long, text_hash long, score double")
-            .groupBy("doc_id", "text_hash").agg(F.sum("score").alias("score")).checkpoint() for part in range(parts)]
+            .applyInArrow(_score_share, f"{_PIECE}, score binary").groupBy("piece")
+            .applyInArrow(_score_piece, "doc_id long, text_hash long, score double").checkpoint() for part in range(parts)]
     scores = sums[0]
     for more in sums[1:]:
         scores = scores.unionByName(more)

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from starline.llm import ngram_score
 from starline.llm.ngram_score import score_documents
 
 
@@ -42,3 +43,12 @@ def test_document_without_id_keeps_its_own_score(spark):
     rows = score_documents(docs).collect()
     assert sorted((r.doc_id is None, r.n_words) for r in rows) == [(False, 2), (False, 6), (True, 6)]
     assert len({round(r.log_score, 9) for r in rows if r.n_words == 6}) == 1
+
+
+def test_answers_do_not_multiply_with_texts(spark):
+    texts = [(i, i, f"the same words in every text but w{i}") for i in range(2000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text_hash long, text string").coalesce(1)
+    dealt = docs.mapInArrow(ngram_score._deal(3, 0, 1, 8), ngram_score._SHARE)
+    answers = dealt.groupBy("share").applyInArrow(ngram_score._score_share, f"{ngram_score._PIECE}, score binary")
+    assert answers.count() == dealt.count() == 8
+    assert answers.groupBy("piece").applyInArrow(ngram_score._score_piece, "doc_id long, text_hash long, score double").count() == 2000
